@@ -15,11 +15,12 @@ whole job.  ``number_rows`` computes the same numbers in three steps:
 3. Join the offsets back on (partition, group): number = start + offset +
    position - first position of the block.
 
-Because the partition count is fixed (a by-number repartition is never
-coalesced by adaptive execution) and range bounds are a deterministic
-function of the sampled keys, both reads of the range exchange see the same
-partitions, also after a lost executor recomputes one.  Rows that tie on
-every order key take consecutive numbers in no fixed order.
+Steps 2 and 3 both read the positions of step 1, and the range bounds of
+step 1 come from sampling its input, so the sorted, tagged rows are cut off
+from their lineage with a reliable ``checkpoint()`` (written to the shared
+``spark.checkpoint.dir``) before they are read twice.  Both reads then see
+the same partitions, also when an executor is lost and a task re-runs.
+Rows that tie on every order key take consecutive numbers in no fixed order.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotawise.session import require_checkpoint_dir
+
 _POSITION_BITS = 33
 
 
@@ -62,6 +65,8 @@ def number_rows(
         .withColumn("_qw_mid", F.monotonically_increasing_id())
         .withColumn("_qw_part", F.shiftright("_qw_mid", _POSITION_BITS))
     )
+    require_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     blocks = ranged.groupBy("_qw_part", *groups).agg(
         F.min("_qw_mid").alias("_qw_first"), F.count(F.lit(1)).alias("_qw_rows")
     )

@@ -50,7 +50,9 @@ def in_period(ts_col: str = "sale_ts", p: str = "p") -> F.Column:
     return (ts >= midnight(F.col(f"{p}.from_date"))) & (ts < midnight(F.col(f"{p}.to_date")))
 
 
-def assign_periods(rows: DataFrame, periods: DataFrame, ts_col: str = "sale_ts") -> DataFrame:
+def assign_periods(
+    rows: DataFrame, periods: DataFrame, ts_col: str = "sale_ts", *, keep_end: bool = False
+) -> DataFrame:
     """Rows that fall in a period of their agent, with that period's from_date.
 
     An inner equi-join on ``agent_id`` with the range as a residual condition
@@ -60,7 +62,8 @@ def assign_periods(rows: DataFrame, periods: DataFrame, ts_col: str = "sale_ts")
     r = rows.alias("r")
     p = periods.select("agent_id", "from_date", "to_date").alias("p")
     cond = (F.col("r.agent_id") == F.col("p.agent_id")) & in_period(f"r.{ts_col}", "p")
-    return r.join(p, cond, "inner").select("r.*", F.col("p.from_date"))
+    extra = [F.col("p.from_date")] + ([F.col("p.to_date")] if keep_end else [])
+    return r.join(p, cond, "inner").select("r.*", *extra)
 
 
 def assign_days(daily: DataFrame, periods: DataFrame, day_col: str = "sale_date") -> DataFrame:

@@ -50,6 +50,20 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return current
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure the context checkpoints into the session's shared folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+        )
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
