@@ -90,16 +90,15 @@ def discount_percent(markdown: Column, gross: Column) -> Column:
     ).cast("double")
 
 
-def kpi_dashboard(
-    agents: DataFrame, products: DataFrame, targets: DataFrame, sales: DataFrame
-) -> DataFrame:
-    """One row per known agent and target period, with sales, previous sales and discount."""
-    periods = target_periods(targets)
-    sums = period_sums(daily_sums(sales_lines(sales, products)), periods)
+def assemble_dashboard(agents: DataFrame, periods: DataFrame, sums: DataFrame) -> DataFrame:
+    """Dashboard rows from periods and per-period sums (sales, gross, markdown).
+
+    Periods of unknown agents drop out with the inner join; periods without
+    sums keep NULL sales.  The previous-period revenue is a ``lag`` over the
+    agent's periods, a window over a handful of rows per agent.
+    """
     people = agents.select("agent_id", "user_name", "first_name", "last_name")
-    base = people.join(periods, "agent_id", "inner").join(
-        sums, ["agent_id", "from_date"], "left"
-    )
+    base = people.join(periods, "agent_id", "inner").join(sums, ["agent_id", "from_date"], "left")
     prev = Window.partitionBy("agent_id").orderBy("from_date")
     return base.select(
         "agent_id",
@@ -115,6 +114,15 @@ def kpi_dashboard(
     )
 
 
+def kpi_dashboard(
+    agents: DataFrame, products: DataFrame, targets: DataFrame, sales: DataFrame
+) -> DataFrame:
+    """One row per known agent and target period, with sales, previous sales and discount."""
+    periods = target_periods(targets)
+    sums = period_sums(daily_sums(sales_lines(sales, products)), periods)
+    return assemble_dashboard(agents, periods, sums)
+
+
 def target_band(sales: Column, target: Column, red_below: Decimal | float | None = Decimal("0.9")) -> Column:
     """'red' below ``red_below`` of target, 'green' at or above it, else 'orange'.
 
