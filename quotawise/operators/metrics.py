@@ -195,10 +195,11 @@ def band_counts(bands: DataFrame) -> DataFrame:
     )
 
 
-def display_values(metrics: DataFrame) -> DataFrame:
-    """Headline figures as the dashboard prints them."""
+def display_values(metrics: DataFrame, *keep: str) -> DataFrame:
+    """Headline figures as the dashboard prints them (plus any ``keep`` columns)."""
     return metrics.select(
         "agent_id",
+        *keep,
         F.col("year").cast("string").alias("year_text"),
         F.col("prev_year").cast("string").alias("prev_year_text"),
         fixed(F.col("sales"), 2).alias("sales_text"),
@@ -212,3 +213,34 @@ def display_values(metrics: DataFrame) -> DataFrame:
         .alias("discount_text"),
         "band",
     )
+
+
+def product_discounts(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and sale year: lines, units, net and list value, weighted discount.
+
+    One grouped aggregate over the priced lines; the partial aggregate runs
+    before the shuffle, so a best-selling product is combined in every map
+    task rather than gathered in one.
+    """
+    sums = (
+        lines.where(F.col("sale_ts").isNotNull())
+        .groupBy("product_id", F.year("sale_ts").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("net").cast(SUM_TYPE).alias("revenue"),
+            F.sum("gross").cast(SUM_TYPE).alias("list_value"),
+            F.sum(F.col("gross") - F.col("net")).alias("_markdown"),
+        )
+    )
+    names = products.select("product_id", "product_name")
+    return sums.join(names, "product_id", "inner").select(
+        "product_id",
+        "product_name",
+        "year",
+        "lines",
+        F.col("units").cast(T.DecimalType(22, 2)).alias("units"),
+        "revenue",
+        "list_value",
+        discount_percent(F.col("_markdown"), F.col("list_value")).alias("discount_percent"),
+    )

@@ -83,7 +83,7 @@ def agent_statements(
         F.count(F.lit(1)).alias("shown"),
     )
     counts = line_counts(lines)
-    texts = display_values(metrics).join(metrics.select("agent_id", "user_name"), "agent_id")
+    texts = display_values(metrics, "user_name")
     base = texts.join(counts, "agent_id", "left").join(rendered, "agent_id", "left")
     fields = {
         "band": html_escape(F.coalesce(F.col("band"), F.lit("none"))),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from quotawise.plans import catalog as cat
 from quotawise.plans import details as dt
 from quotawise.plans import generation as gen
 from quotawise.plans import people as pp
@@ -31,6 +32,7 @@ CASES = [
     (q.agents_missing_targets, q.AGENTS_MISSING_TARGETS_SQL),
     (q.unassigned_sales, q.UNASSIGNED_SALES_SQL),
     (q.late_sale_arrivals, q.LATE_SALE_ARRIVALS_SQL),
+    (cat.product_discount_report, cat.PRODUCT_DISCOUNT_REPORT_SQL),
 ]
 IDS = [job.__name__ for job, _ in CASES]
 
