@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotawise.functions.time import midnight, ts_literal
+from quotawise.functions.time import date_literal, midnight
 from quotawise.operators.metrics import SUM_TYPE
 from quotawise.operators.periods import assign_periods, target_periods
 from quotawise.schema import OPEN_END
@@ -34,9 +34,16 @@ def unassigned_sales(
     """agent_id, reason, rows, revenue for every sale the dashboard leaves out.
 
     Reasons, first that applies: unknown_product, unknown_agent, no_target,
-    no_time, before_first_period, on_open_end.  The three dimension lookups
-    are left joins against one-row-per-key tables.
+    no_time, before_first_period, on_open_end.  Every reason depends only on
+    the product, the agent and the sale date (periods start and end at
+    midnight), so the feed is first summed per (agent, product, sale date)
+    with a map-side partial aggregate, and only those sums meet the three
+    one-row-per-key lookups.
     """
+    revenue = F.col("quantity") * F.col("unit_price")
+    daily = sales.groupBy("agent_id", "product_id", F.to_date("sale_ts").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(revenue).alias("_revenue")
+    )
     known_products = products.select("product_id", F.lit(True).alias("_has_product")).dropDuplicates(
         ["product_id"]
     )
@@ -49,25 +56,27 @@ def unassigned_sales(
         .agg(F.min("from_date").alias("_first_from"))
     )
     s = (
-        sales.join(known_products, "product_id", "left")
+        daily.join(known_products, "product_id", "left")
         .join(known_agents, "agent_id", "left")
         .join(first, "agent_id", "left")
     )
-    ts = F.col("sale_ts")
+    day = F.col("_day")
     reason = (
         F.when(F.col("_has_product").isNull(), "unknown_product")
         .when(F.col("_has_agent").isNull(), "unknown_agent")
         .when(F.col("_first_from").isNull(), "no_target")
-        .when(ts.isNull(), "no_time")
-        .when(ts < midnight(F.col("_first_from")), "before_first_period")
-        .when(ts >= ts_literal(OPEN_END), "on_open_end")
+        .when(day.isNull(), "no_time")
+        .when(day < F.col("_first_from"), "before_first_period")
+        .when(day >= date_literal(OPEN_END), "on_open_end")
     )
-    revenue = F.col("quantity") * F.col("unit_price")
     return (
-        s.select("agent_id", reason.alias("reason"), revenue.alias("_revenue"))
+        s.select("agent_id", reason.alias("reason"), "_rows", "_revenue")
         .where(F.col("reason").isNotNull())
         .groupBy("agent_id", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_revenue").cast(SUM_TYPE).alias("revenue"))
+        .agg(
+            F.sum("_rows").cast("long").alias("rows"),
+            F.sum("_revenue").cast(SUM_TYPE).alias("revenue"),
+        )
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotawise.functions.text import fixed, fixed_or_empty
-from quotawise.functions.time import midnight, ts_literal
+from quotawise.functions.time import date_literal, midnight, ts_literal
 from quotawise.operators.periods import assign_days, target_periods
 
 SUM_TYPE = T.DecimalType(35, 4)
@@ -149,6 +149,34 @@ def _current_rows(kpi: DataFrame, as_of: _dt.datetime | str, inclusive_end: bool
     return rows.join(latest, "agent_id").where(F.col("from_date") == F.col("_latest")).drop("_latest")
 
 
+def earliest_needed_start(
+    targets: DataFrame, as_of: _dt.datetime | str, *, inclusive_end: bool = False
+):
+    """The first day of sales that current figures at ``as_of`` depend on.
+
+    Current figures need the current period and the one before it (for the
+    previous-period revenue).  Returns the earliest start among those
+    periods, computed from the small periods table (one value), or None when
+    no agent has a current period.  Filtering the feed on
+    ``sale_ts >= that day`` reaches the Parquet scan and skips older row
+    groups without changing any current row.
+    """
+    periods = target_periods(targets)
+    prev = Window.partitionBy("agent_id").orderBy("from_date")
+    at = ts_literal(as_of)
+    end = midnight(F.col("to_date"))
+    current = (midnight(F.col("from_date")) <= at) & ((at <= end) if inclusive_end else (at < end))
+    needed = periods.withColumn("_prev_from", F.lag("from_date").over(prev)).where(current)
+    return needed.agg(F.min(F.coalesce("_prev_from", "from_date"))).first()[0]
+
+
+def sales_from(sales: DataFrame, day) -> DataFrame:
+    """Sales on or after ``day`` (all sales when ``day`` is None)."""
+    if day is None:
+        return sales
+    return sales.where(F.col("sale_ts") >= midnight(date_literal(day)))
+
+
 def current_metrics(
     kpi: DataFrame,
     as_of: _dt.datetime | str,

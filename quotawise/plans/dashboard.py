@@ -16,7 +16,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotawise.functions.text import fold
 from quotawise.operators import metrics as m
 from quotawise.operators.periods import assign_periods, target_periods as periods_of
 from quotawise.sources.tables import load_tables
@@ -26,6 +25,7 @@ BOUNDARY_AS_OF = _dt.datetime(2026, 1, 1, 0, 0, 0)
 RED_BELOW = Decimal("0.9")
 DASHBOARD_VIEW = "sales_dashboard"
 CURRENT_VIEW = "current_sales_metrics"
+AGENTS_VIEW = "signed_in_agents"
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +61,28 @@ def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.kpi_dashboard(t.agents, t.products, t.sales_targets, t.agent_sales)
 
 
+def current_kpi(
+    agents: DataFrame,
+    products: DataFrame,
+    targets: DataFrame,
+    sales: DataFrame,
+    as_of: _dt.datetime,
+    *,
+    inclusive_end: bool = False,
+) -> DataFrame:
+    """Dashboard rows good for current figures at ``as_of``: the feed is cut at
+    the earliest day those figures depend on before it is aggregated."""
+    start = m.earliest_needed_start(targets, as_of, inclusive_end=inclusive_end)
+    return m.kpi_dashboard(agents, products, targets, m.sales_from(sales, start))
+
+
 def current_metrics(
     spark: SparkSession, data_dir: str, *, as_of: _dt.datetime = AS_OF, red_below: Decimal = RED_BELOW
 ) -> DataFrame:
     """Each agent's period at ``as_of`` (half-open test) with zero-filled sales and band."""
-    return m.current_metrics(_kpi(spark, data_dir), as_of, red_below=red_below)
+    t = load_tables(spark, data_dir)
+    kpi = current_kpi(t.agents, t.products, t.sales_targets, t.agent_sales, as_of)
+    return m.current_metrics(kpi, as_of, red_below=red_below)
 
 
 def current_metrics_inclusive(
@@ -76,9 +93,11 @@ def current_metrics_inclusive(
     red_below: Decimal = RED_BELOW,
 ) -> DataFrame:
     """Current metrics with the closed period test; the later period wins at a boundary."""
-    return m.current_metrics(
-        _kpi(spark, data_dir), as_of, red_below=red_below, inclusive_end=True
+    t = load_tables(spark, data_dir)
+    kpi = current_kpi(
+        t.agents, t.products, t.sales_targets, t.agent_sales, as_of, inclusive_end=True
     )
+    return m.current_metrics(kpi, as_of, red_below=red_below, inclusive_end=True)
 
 
 def period_bands(spark: SparkSession, data_dir: str, *, red_below: Decimal = RED_BELOW) -> DataFrame:
@@ -139,7 +158,29 @@ def dashboard_for_user(
     """
     if name is None:
         name = stored_user_name(spark, data_dir, agent_id)
-    return current_metrics_for_name(current_metrics(spark, data_dir, as_of=as_of), name)
+    t = load_tables(spark, data_dir)
+    chosen = agents_named(t.agents, name).select("agent_id")
+    kpi = current_kpi(
+        t.agents.join(chosen, "agent_id", "left_semi"),
+        t.products,
+        t.sales_targets.join(chosen, "agent_id", "left_semi"),
+        t.agent_sales.join(chosen, "agent_id", "left_semi"),
+        as_of,
+    )
+    return m.current_metrics(kpi, as_of, red_below=RED_BELOW)
+
+
+def agents_named(agents: DataFrame, name: str | None) -> DataFrame:
+    """Agents whose folded user name equals ``name``, given as a bound SQL parameter.
+
+    Quotes or SQL text in ``name`` are data: the statement text is fixed.
+    """
+    spark = agents.sparkSession
+    agents.createOrReplaceTempView(AGENTS_VIEW)
+    return spark.sql(
+        f"SELECT * FROM {AGENTS_VIEW} WHERE lower(rtrim(user_name)) = lower(rtrim(:name))",
+        args={"name": name},
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotawise.operators import details as dt
 from quotawise.operators import statements as st
-from quotawise.operators.metrics import current_metrics as metrics_at, kpi_dashboard
-from quotawise.plans.dashboard import AS_OF, RED_BELOW, stored_user_name
+from quotawise.operators.metrics import current_metrics as metrics_at
+from quotawise.plans.dashboard import AS_OF, RED_BELOW, agents_named, current_kpi, stored_user_name
 from quotawise.sources.tables import load_tables
 
 MAX_LINES = 100
@@ -44,11 +44,7 @@ def details_for_user(
     if name is None:
         name = stored_user_name(spark, data_dir, agent_id)
     t = load_tables(spark, data_dir)
-    t.agents.createOrReplaceTempView("_detail_agents")
-    chosen = spark.sql(
-        "SELECT * FROM _detail_agents WHERE lower(rtrim(user_name)) = lower(rtrim(:name))",
-        args={"name": name},
-    )
+    chosen = agents_named(t.agents, name)
     sales = t.agent_sales.join(chosen.select("agent_id"), "agent_id", "left_semi")
     return dt.sales_details(chosen, t.products, sales)
 
@@ -68,7 +64,7 @@ def agent_statements(
 ) -> DataFrame:
     """One rendered HTML statement per agent with a current period."""
     t = load_tables(spark, data_dir)
-    kpi = kpi_dashboard(t.agents, t.products, t.sales_targets, t.agent_sales)
+    kpi = current_kpi(t.agents, t.products, t.sales_targets, t.agent_sales, as_of)
     metrics = metrics_at(kpi, as_of, red_below=RED_BELOW)
     lines = dt.detail_lines(t.agents, t.products, t.agent_sales)
     return st.agent_statements(metrics, lines, max_lines=max_lines)
