@@ -67,6 +67,37 @@ def key_violations(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame
     )
 
 
+def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows whose value does not fit its declared decimal type.
+
+    A value that ``try_cast`` turns into NULL overflows the declared
+    precision (for example 12345678901.00 for ``decimal(12,2)``); values with
+    more decimals than declared round on insert and are not violations.
+    Returns the row's id (when the table has one), column_name and the
+    value as text.
+    """
+    from pyspark.sql import types as T
+
+    checks = []
+    for f in spec.schema.fields:
+        if isinstance(f.dataType, T.DecimalType) and f.name in df.columns:
+            value = F.col(f.name)
+            fits = F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})")
+            checks.append(
+                F.when(
+                    value.isNotNull() & fits.isNull(),
+                    F.struct(F.lit(f.name).alias("column_name"), value.cast("string").alias("value")),
+                )
+            )
+    if not checks:
+        return df.sparkSession.createDataFrame([], "row_id bigint, column_name string, value string")
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    row_id = F.col(spec.id_column) if spec.id_column and spec.id_column in df.columns else F.lit(None)
+    return df.select(row_id.cast("long").alias("row_id"), F.explode(found).alias("v")).select(
+        "row_id", "v.column_name", "v.value"
+    )
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Whole rows that occur two or more times, with ``copies`` (NULLs equal)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotawise.operators import metrics as m
+from quotawise.operators.numbering import number_rows
 from quotawise.operators.periods import assign_periods, target_periods as periods_of
 from quotawise.sources.tables import load_tables
 
@@ -308,3 +309,28 @@ SELECT c.* FROM c
 WHERE lower(rtrim(c.user_name, ' ')) =
       (SELECT lower(rtrim(user_name, ' ')) FROM agents WHERE agent_id = 1000)
 """
+
+
+def attainment_ranking(spark: SparkSession, data_dir: str, *, red_below: Decimal = RED_BELOW) -> DataFrame:
+    """Agents ranked within each period start year by target attainment.
+
+    rank 1 is the highest attainment; periods without a target attainment
+    come last; ties go to the smaller agent_id.  A year holds every agent,
+    so the ranking uses the skew-safe numbering rather than one window task
+    per year.
+    """
+    bands = m.period_bands(_kpi(spark, data_dir), red_below)
+    rows = bands.select(
+        F.year("from_date").alias("year"), "agent_id", "from_date", "attainment", "band"
+    )
+    order = [F.col("attainment").desc_nulls_last(), F.col("agent_id").asc_nulls_last(), F.col("from_date")]
+    return number_rows(rows, order, ["year"], name="rank")
+
+
+ATTAINMENT_RANKING_SQL = f"""
+WITH b AS ({PERIOD_BANDS_SQL})
+SELECT CAST(year(from_date) AS INTEGER) AS year, agent_id, from_date, attainment, band,
+       row_number() OVER (PARTITION BY year(from_date)
+                          ORDER BY attainment DESC NULLS LAST, agent_id, from_date) AS rank
+FROM b
+"""

@@ -24,14 +24,13 @@ def start_credential_stream(
     output: str,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    attempts = (
-        spark.readStream.schema(LOGIN_ATTEMPTS.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(LOGIN_ATTEMPTS.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    attempts = reader.parquet(landing)
     outcomes = match_credentials(attempts, agents)
     writer = (
         outcomes.writeStream.format("parquet")

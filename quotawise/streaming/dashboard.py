@@ -51,6 +51,17 @@ class DashboardLayout:
 
 
 def _latest_sums(spark: SparkSession, layout: DashboardLayout, before: int) -> DataFrame | None:
+    """Sums as of the batch before ``before``.
+
+    Batch ids are consecutive, so that is normally version ``before - 1``,
+    read directly; otherwise the newest older version is looked up.
+    """
+    if before == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{layout.sums}/version={before - 1}")
+    except AnalysisException:
+        pass
     try:
         versions = spark.read.parquet(layout.sums)
     except AnalysisException:
@@ -99,15 +110,14 @@ def start_dashboard_stream(
     layout: DashboardLayout,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     periods = target_periods(targets)
-    feed = (
-        spark.readStream.schema(AGENT_SALES.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(AGENT_SALES.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(landing)
     writer = feed.writeStream.foreachBatch(
         lambda df, batch_id: update_batch(df, batch_id, agents, products, periods, layout)
     ).option("checkpointLocation", checkpoint)

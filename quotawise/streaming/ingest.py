@@ -91,15 +91,14 @@ def start_sales_ingest(
     layout: IngestLayout,
     checkpoint: str,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream over the landing folder."""
-    feed = (
-        spark.readStream.schema(AGENT_SALES.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(AGENT_SALES.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    feed = reader.parquet(landing)
     writer = feed.writeStream.foreachBatch(
         lambda df, batch_id: land_batch(df, batch_id, agents, products, layout)
     ).option("checkpointLocation", checkpoint)

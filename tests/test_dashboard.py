@@ -14,6 +14,7 @@ ORACLE_CASES = [
     (d.band_counts, d.BAND_COUNTS_SQL),
     (d.dashboard_display_values, d.DASHBOARD_DISPLAY_VALUES_SQL),
     (d.dashboard_for_user, d.DASHBOARD_FOR_USER_SQL),
+    (d.attainment_ranking, d.ATTAINMENT_RANKING_SQL),
 ]
 
 

@@ -156,8 +156,12 @@ def test_length_range_and_reference_checks(spark):
     )
     over = q.length_violations(products, PRODUCTS).collect()
     assert [(r.row_id, r.column_name, r.length) for r in over] == [(1, "sku", 31)]
-    # A price that does not fit decimal(12,2) becomes NULL under try_cast.
-    assert spark.sql("SELECT try_cast(12345678901.00 AS decimal(12,2)) AS v").first().v is None
+    # A price that does not fit decimal(12,2) is a type violation.
+    wide = spark.createDataFrame(
+        [(7, "s", "n", None, None, D("12345678901.00")), (8, "t", "n", None, None, D("10.005"))],
+        "product_id bigint, sku string, product_name string, color string, size string, list_price decimal(20,3)",
+    )
+    assert [(r.row_id, r.column_name) for r in q.type_violations(wide, PRODUCTS).collect()] == [(7, "list_price")]
     agents = spark.createDataFrame([(1, "a", "b", "c", "d")], AGENTS.schema)
     sales = spark.createDataFrame([(ts(2024, 1, 1), 1, 9999, D("1"), D("1"), ts(2024, 1, 1))], AGENT_SALES.schema)
     targets = spark.createDataFrame(
