@@ -12,7 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ts_literal(value: _dt.datetime | _dt.date | str) -> Column:
+def ts_literal(value: _dt.datetime | _dt.date | str | None) -> Column:
+    """A ``timestamp_ntz`` literal; ``None`` means the session's current local time."""
+    if value is None:
+        return F.localtimestamp()
     if isinstance(value, _dt.datetime):
         text = value.isoformat(sep=" ")
     elif isinstance(value, _dt.date):

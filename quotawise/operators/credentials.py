@@ -44,6 +44,20 @@ def match_credentials(attempts: DataFrame, agents: DataFrame) -> DataFrame:
     )
 
 
+def matched_attempts(attempts: DataFrame, agents: DataFrame) -> DataFrame:
+    """The attempts for which some agent has the typed name and secret (a semi-join)."""
+    keyed = attempts.withColumn("name_key", fold("user_name"))
+    keys = _credential_keys(agents).select("name_key", "secret")
+    return keyed.join(keys, ["name_key", "secret"], "left_semi").drop("name_key")
+
+
+def unmatched_attempts(attempts: DataFrame, agents: DataFrame) -> DataFrame:
+    """The attempts no agent matches (an anti-join); NULL names or secrets included."""
+    keyed = attempts.withColumn("name_key", fold("user_name"))
+    keys = _credential_keys(agents).select("name_key", "secret")
+    return keyed.join(keys, ["name_key", "secret"], "left_anti").drop("name_key")
+
+
 def failed_logins_by_user(attempts: DataFrame, agents: DataFrame) -> DataFrame:
     """Per agent: attempts that named it but had no matching secret.
 

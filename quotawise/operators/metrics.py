@@ -135,7 +135,7 @@ def target_band(sales: Column, target: Column, red_below: Decimal | float | None
     return band.when(sales >= target, "green").otherwise("orange")
 
 
-def _current_rows(kpi: DataFrame, as_of: _dt.datetime | str, inclusive_end: bool) -> DataFrame:
+def _current_rows(kpi: DataFrame, as_of: _dt.datetime | str | None, inclusive_end: bool) -> DataFrame:
     at = ts_literal(as_of)
     start_ok = midnight(F.col("from_date")) <= at
     end = midnight(F.col("to_date"))
@@ -150,7 +150,7 @@ def _current_rows(kpi: DataFrame, as_of: _dt.datetime | str, inclusive_end: bool
 
 
 def earliest_needed_start(
-    targets: DataFrame, as_of: _dt.datetime | str, *, inclusive_end: bool = False
+    targets: DataFrame, as_of: _dt.datetime | str | None, *, inclusive_end: bool = False
 ):
     """The first day of sales that current figures at ``as_of`` depend on.
 
@@ -179,7 +179,7 @@ def sales_from(sales: DataFrame, day) -> DataFrame:
 
 def current_metrics(
     kpi: DataFrame,
-    as_of: _dt.datetime | str,
+    as_of: _dt.datetime | str | None,
     *,
     red_below: Decimal | float | None = Decimal("0.9"),
     inclusive_end: bool = False,

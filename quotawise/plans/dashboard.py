@@ -57,6 +57,11 @@ def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(DASHBOARD_VIEW)
 
 
+def drop_dashboard_view(spark: SparkSession) -> bool:
+    """Remove the published dashboard view; True when it existed."""
+    return spark.catalog.dropTempView(DASHBOARD_VIEW)
+
+
 def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return m.kpi_dashboard(t.agents, t.products, t.sales_targets, t.agent_sales)

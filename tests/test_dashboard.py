@@ -64,6 +64,12 @@ def test_published_view_is_queryable(spark, sf_dir):
     assert n == d.kpi_dashboard(spark, sf_dir).count()
 
 
+def test_view_can_be_dropped(spark, sf_dir):
+    d.kpi_dashboard(spark, sf_dir)
+    assert d.drop_dashboard_view(spark)
+    assert not d.drop_dashboard_view(spark)
+
+
 def test_bound_name_is_data(spark, sf_dir):
     metrics = d.current_metrics(spark, sf_dir)
     # Made-up injection attempt: must match nothing and raise nothing.

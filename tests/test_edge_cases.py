@@ -225,6 +225,8 @@ def test_credentials_treat_quotes_as_data(spark):
     }
     failed = {r.agent_id: r.failed_attempts for r in cr.failed_logins_by_user(attempts, agents).collect()}
     assert failed == {1: 1, 2: 1}
+    assert sorted(r.attempt_id for r in cr.matched_attempts(attempts, agents).collect()) == [2, 4]
+    assert sorted(r.attempt_id for r in cr.unmatched_attempts(attempts, agents).collect()) == [1, 3, 5, 6]
     flags = {r.attempt_id: (r.in_name, r.in_secret) for r in cr.suspicious_login_inputs(attempts).collect()}
     assert flags == {1: (True, False), 2: (True, False), 3: (True, False)}
 
@@ -234,3 +236,10 @@ def test_text_helpers(spark):
         html_escape("s").alias("s"), fixed("x", 2).alias("x"), fixed("y", 2).alias("y")
     ).first()
     assert (row.s, row.x, row.y) == ("a&amp;b&amp;&lt;c&gt;", "1.01", "1234.50")
+
+
+def test_current_instant_defaults_to_now(edge):
+    kpi = m.kpi_dashboard(*edge)
+    now = m.current_metrics(kpi, None).collect()
+    # Every agent with targets has an open last period, so "now" finds one per agent.
+    assert sorted(r.agent_id for r in now) == [1000, 1001, 1002]
