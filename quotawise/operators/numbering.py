@@ -35,10 +35,6 @@ from quotawise.session import require_checkpoint_dir
 _POSITION_BITS = 33
 
 
-def _as_col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[Column | str],
