@@ -5,7 +5,7 @@ catalog, yearly revenue targets, the sales feed and login attempts) into
 dashboards, audits and generated sample data, entirely as Spark DataFrame
 plans:
 
-* ``sources``    -- declared table schemas, readers, a path-based table store
+* ``sources``    -- table readers with declared schemas, a catalog table store
                     and a partitioned JDBC reader.
 * ``functions``  -- Column helpers (name folding, HTML escaping, fixed
                     decimal text, seeded uniform draws).

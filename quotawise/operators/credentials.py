@@ -1,7 +1,7 @@
 """Bulk resolution of login attempts against the agent table.
 
-The source application checks one typed name and secret at a time by
-splicing them into SQL text.  Here a whole table of attempts is resolved with
+Checking one typed name and secret at a time by splicing them into SQL
+text invites injection.  Here a whole table of attempts is resolved with
 equi-joins on column values, so quotes and SQL fragments are only data.
 Names compare folded (lower case, trailing spaces removed); secrets compare
 exactly.  NULL never equals anything in a join key, so NULL names or secrets

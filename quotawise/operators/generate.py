@@ -1,7 +1,7 @@
 """Generated sample data: yearly targets and one candidate sale per user-name character.
 
-The source system seeds its demo database from the agent and product tables.
-Here the same rules run as Spark plans over any number of agents:
+Sample sales data is derived from the agent and product tables alone.
+The rules run as Spark plans over any number of agents:
 
 * targets: ``years`` yearly rows per agent, each a growth step below the
   next (constant amounts folded on the driver, then an ``inline`` per agent);

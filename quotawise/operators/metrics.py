@@ -1,6 +1,6 @@
 """Revenue, discount and target attainment per agent and period.
 
-The KPI dashboard is the source system's central view: for every agent and
+The KPI dashboard is the central view of the sales data: for every agent and
 target period the revenue (quantity x unit price), the previous period's
 revenue and the value-weighted discount against list price.  The plan here:
 

@@ -1,4 +1,4 @@
-"""Constraint checks the source database would enforce, as DataFrame operators.
+"""Constraint checks the operational database would enforce, as DataFrame operators.
 
 Spark's Parquet tables accept NULLs in required columns, duplicate keys and
 dangling references, so every declared constraint becomes an operator that

@@ -1,7 +1,6 @@
 """Batch rendering of one HTML dashboard statement per agent.
 
-The web page of the source application shows one signed-in agent at a time.
-Here every agent with a current period gets its statement in one job, as a
+A dashboard page shows one signed-in agent at a time.  Here every agent with a current period gets its statement in one job, as a
 table of (agent_id, html).  The template is split into literal text and
 named fields once, on the driver; each row is then one ``concat`` of
 literals and columns, evaluated in generated code.  Every inserted value is

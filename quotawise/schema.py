@@ -1,7 +1,7 @@
 """Declared schemas and constraints of the five source tables.
 
 Each table is described once by a ``TableSpec``: its Spark schema plus the
-constraints the source database declares (NOT NULL columns, primary key,
+constraints the operational database declares (NOT NULL columns, primary key,
 case-folded unique columns, length limits, foreign keys and column defaults).
 Readers, audits and loaders all work from these specs, so a constraint is
 written down in exactly one place.
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
 
-# The end date given to the last validity period of an agent (the source
-# view's LEAD default).
+# The end date given to the last validity period of an agent: the last
+# target stays valid until this day.
 OPEN_END = _dt.date(2099, 12, 31)
 
 
@@ -62,7 +62,7 @@ AGENTS = TableSpec(
     not_null=("agent_id", "first_name", "last_name", "user_name", "secret"),
     primary_key=("agent_id",),
     folded_unique=("user_name",),
-    # Source limits: nvarchar(100) names and secret, sysname (128) user name.
+    # Declared column limits: 100 characters for names and secret, 128 for the user name.
     max_length={"first_name": 100, "last_name": 100, "user_name": 128, "secret": 100},
     id_column="agent_id",
 )
@@ -80,7 +80,7 @@ PRODUCTS = TableSpec(
     not_null=("product_id", "sku", "product_name", "list_price"),
     primary_key=("product_id",),
     folded_unique=("sku",),
-    # Source limits: varchar(30) sku and size, 100 for name and color.
+    # Declared column limits: 30 characters for sku and size, 100 for name and color.
     max_length={"sku": 30, "product_name": 100, "color": 100, "size": 30},
     id_column="product_id",
 )

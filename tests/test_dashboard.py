@@ -3,7 +3,7 @@ import pytest
 from quotawise.plans import dashboard as d
 from tests.support import assert_same_rows, columns_of
 
-ORACLE_CASES = [
+SQL_CASES = [
     (d.sales_lines, d.SALES_LINES_SQL),
     (d.target_periods, d.TARGET_PERIODS_SQL),
     (d.sale_period_assignment, d.SALE_PERIOD_ASSIGNMENT_SQL),
@@ -18,13 +18,13 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[j.__name__ for j, _ in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     n = assert_same_rows(job(spark, sf_dir), duck, sql)
     assert n > 0
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[j.__name__ for j, _ in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 

@@ -149,7 +149,7 @@ def test_defaults_fill_only_absent_columns(spark):
     assert filled.columns[-1] == "sale_ts" and filled.first().sale_ts == now
 
 
-def test_length_range_and_reference_checks(spark):
+def test_length_range_and_foreign_key_checks(spark):
     long_sku = "S" * 31
     products = spark.createDataFrame(
         [(1, long_sku, "n", None, None, D("1.00")), (2, "ok", "n", None, None, D("2.00"))], PRODUCTS.schema
