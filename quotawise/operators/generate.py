@@ -102,16 +102,25 @@ def product_at_position(agents: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def generate_sales(agents: DataFrame, products: DataFrame, year: int, seed: int) -> DataFrame:
+def generate_sales(
+    agents: DataFrame,
+    products: DataFrame,
+    year: int,
+    seed: int,
+    *,
+    ranked: DataFrame | None = None,
+) -> DataFrame:
     """One sale per user-name character whose code addresses a product.
 
     sale_ts: 1 January of ``year`` plus ``code`` days, 09:00:00.000 to
     16:59:59.999 in whole milliseconds; quantity 1 + floor(sqrt(500 u));
     unit_price list_price * (1 - 0.1 sqrt(u')) rounded to cents, never
-    below 0.9 * list_price.
+    below 0.9 * list_price.  ``ranked`` (product_id, list_price, offset) can
+    be passed when the catalog's offsets are already known.
     """
     chars = username_characters(agents)
-    ranked = ranked_products(products)
+    if ranked is None:
+        ranked = ranked_products(products)
     picked = chars.join(ranked, chars["code"] == ranked["offset"], "inner")
     keys = ("agent_id", "position")
     u_sec = uniform(seed, *keys, tag="second")

@@ -41,8 +41,12 @@ def seed_tables(agents: DataFrame, products: DataFrame, *, year: int, seed: int)
         *PRODUCTS.columns
     )
     targets = g.generate_targets(seeded_agents, year).select(*SALES_TARGETS.columns)
+    # The new product ids are consecutive in id order, so each offset is known.
+    offsets = seeded_products.select(
+        "product_id", "list_price", (F.col("product_id") - PRODUCT_IDS_FROM).alias("offset")
+    )
     sales = (
-        g.generate_sales(seeded_agents, seeded_products, year, seed)
+        g.generate_sales(seeded_agents, seeded_products, year, seed, ranked=offsets)
         .withColumn("recorded_at", F.col("sale_ts"))
         .select(*AGENT_SALES.columns)
     )
