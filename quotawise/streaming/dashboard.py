@@ -97,7 +97,7 @@ def update_batch(
         .partitionBy("version")
         .parquet(layout.sums)
     )
-    stored_sums = spark.read.parquet(layout.sums).where(F.col("version") == batch_id).drop("version")
+    stored_sums = spark.read.parquet(f"{layout.sums}/version={batch_id}")
     assemble_dashboard(agents, periods, stored_sums).write.mode("overwrite").parquet(layout.dashboard)
 
 
