@@ -144,9 +144,11 @@ def _current_rows(kpi: DataFrame, as_of: _dt.datetime | str | None, inclusive_en
     if not inclusive_end:
         return rows
     # A boundary instant matches the ending and the starting period; keep the
-    # later one.  A per-agent max, so no group is ever gathered whole.
-    latest = rows.groupBy("agent_id").agg(F.max("from_date").alias("_latest"))
-    return rows.join(latest, "agent_id").where(F.col("from_date") == F.col("_latest")).drop("_latest")
+    # later one.  The rows are already partitioned by agent (the lag window),
+    # and an agent has at most two qualifying periods, so a window max adds no
+    # shuffle and gathers no large group.
+    latest = F.max("from_date").over(Window.partitionBy("agent_id"))
+    return rows.withColumn("_latest", latest).where(F.col("from_date") == F.col("_latest")).drop("_latest")
 
 
 def earliest_needed_start(
