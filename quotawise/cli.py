@@ -3,8 +3,9 @@
     spark-submit --py-files quotawise.zip quotawise/__main__.py kpi_dashboard /data/extracts /data/out/kpi
     python -m quotawise current_metrics /data/extracts --show 20
 
-The output is written as Parquet (replacing what was there) unless ``--show``
-is given, in which case the first rows are printed instead.
+The output is written as Parquet to a folder that must not exist yet (an
+existing folder is never replaced), unless ``--show`` is given, in which case
+the first rows are printed instead.
 """
 
 from __future__ import annotations
@@ -79,5 +80,5 @@ def main(argv: list[str] | None = None) -> int:
     if args.show is not None:
         result.show(args.show, truncate=False)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     return 0
