@@ -63,7 +63,11 @@ def ingest_sales(
     sales: DataFrame, agents: DataFrame, products: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """(accepted sales, rejected rows with reason)."""
-    checked = row_rejections(sales, agents, products)
+    return resolve_checked(row_rejections(sales, agents, products))
+
+
+def resolve_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted sales and rejected rows from rows already checked by the row rules."""
     valid = checked.where(F.col("reason").isNull()).drop("reason")
     summary = key_summary(valid)
     accepted = summary.where(~F.col("clash")).select(*SALE_COLUMNS)

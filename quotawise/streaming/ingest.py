@@ -1,28 +1,20 @@
 """Continuous ingest of the sales feed with exactly the batch admission rules.
 
 The feed arrives as Parquet files in a landing folder and is read as a
-stream with the declared schema.  Each micro-batch (``foreachBatch``) writes
-three things under its own ``batch_id`` folder:
-
-* ``rejected/`` -- rows failing a row rule (``null``, ``unknown_agent``,
-  ``unknown_product``), with the reason;
-* ``valid/``    -- the rows that pass;
-* ``keys/``     -- one summary per sale key of the batch's valid rows
-  (min and max quantity and price, earliest recorded_at).
-
-Per-batch work and output are proportional to the batch, whatever the
-history.  A batch that runs again after a stop or a lost executor overwrites
-its own folders with the same rows, so nothing is lost or stored twice.
-
-Key summaries combine associatively (min of minima, max of maxima), so the
-resolution over all batches is exact however the stream was cut: a key whose
-combined minima and maxima agree is one accepted sale with the earliest
-recorded_at; any other key is a clash, and all its valid rows go to the
-quarantine.  ``clean_sales`` and ``quarantined_sales`` compute that
-resolution, and ``publish`` writes them to the store's clean and quarantine
-tables.  Reading the resolution aggregates the summary log with map-side
-combining, so its cost follows the number of keys, not how often a key was
-delivered.
+stream with the declared schema.  The stream applies the row rules
+(``null``, ``unknown_agent``, ``unknown_product``) with stream-static joins
+against the agent and product tables and appends every row, with its reason
+(NULL when it passes), to a Parquet file sink.  The sink's commit log in the
+checkpoint makes each micro-batch's rows visible exactly once, across stops,
+restarts and lost executors, and nothing already written is ever replaced.
+Per-batch work is proportional to the batch.
+
+Collapsing copies and rejecting key clashes needs every row of a sale key,
+however far apart the copies arrived, so it runs on the checked rows stored
+so far, with the same function as the batch ingest: one aggregate per sale
+key (map-side combined, keyed by a sale key that spreads even the busiest
+agent).  The result is therefore the same however the stream was cut into
+batches.  ``publish`` writes it to the store's clean and quarantine tables.
 """
 
 from __future__ import annotations
@@ -30,11 +22,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from quotawise.operators.ingest import SALE_COLUMNS, SALE_KEY, row_rejections
+from quotawise.operators.ingest import resolve_checked, row_rejections
 from quotawise.schema import AGENT_SALES, SALES_CLEAN, SALES_QUARANTINE
 from quotawise.sources.store import TableStore
 
@@ -46,41 +37,8 @@ class IngestLayout:
     root: str
 
     @property
-    def rejected(self) -> str:
-        return f"{self.root}/rejected"
-
-    @property
-    def valid(self) -> str:
-        return f"{self.root}/valid"
-
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/keys"
-
-
-def _summaries(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(*SALE_KEY).agg(
-        F.min("quantity").alias("q_min"),
-        F.max("quantity").alias("q_max"),
-        F.min("unit_price").alias("p_min"),
-        F.max("unit_price").alias("p_max"),
-        F.min("recorded_at").alias("recorded_at"),
-    )
-
-
-def land_batch(
-    batch: DataFrame, batch_id: int, agents: DataFrame, products: DataFrame, layout: IngestLayout
-) -> None:
-    checked = row_rejections(batch, agents, products).persist()
-    try:
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{layout.rejected}/batch_id={batch_id}"
-        )
-        valid = checked.where(F.col("reason").isNull()).drop("reason")
-        valid.write.mode("overwrite").parquet(f"{layout.valid}/batch_id={batch_id}")
-        _summaries(valid).write.mode("overwrite").parquet(f"{layout.keys}/batch_id={batch_id}")
-    finally:
-        checked.unpersist()
+    def checked(self) -> str:
+        return f"{self.root}/checked"
 
 
 def start_sales_ingest(
@@ -99,65 +57,46 @@ def start_sales_ingest(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     feed = reader.parquet(landing)
-    writer = feed.writeStream.foreachBatch(
-        lambda df, batch_id: land_batch(df, batch_id, agents, products, layout)
-    ).option("checkpointLocation", checkpoint)
+    writer = (
+        row_rejections(feed, agents, products)
+        .writeStream.format("parquet")
+        .option("path", layout.checked)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
+_CHECKED_SCHEMA = ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in AGENT_SALES.schema.fields
+) + ", reason string"
 
-_VALID_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in AGENT_SALES.schema.fields)
 
-
-def resolved_keys(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Every sale key seen so far with its combined summary and clash flag."""
-    keys = _read(
-        spark,
-        layout.keys,
-        "sale_ts timestamp_ntz, agent_id bigint, product_id bigint, q_min decimal(12,2), "
-        "q_max decimal(12,2), p_min decimal(12,2), p_max decimal(12,2), recorded_at timestamp_ntz",
-    )
-    combined = keys.groupBy(*SALE_KEY).agg(
-        F.min("q_min").alias("quantity"),
-        F.max("q_max").alias("_q_max"),
-        F.min("p_min").alias("unit_price"),
-        F.max("p_max").alias("_p_max"),
-        F.min("recorded_at").alias("recorded_at"),
-    )
-    clash = (F.col("quantity") != F.col("_q_max")) | (F.col("unit_price") != F.col("_p_max"))
-    return combined.withColumn("clash", clash)
+def checked_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Every row the stream has committed so far, with its row-rule reason."""
+    try:
+        return spark.read.parquet(layout.checked)
+    except AnalysisException:
+        return spark.createDataFrame([], _CHECKED_SCHEMA)
 
 
 def clean_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The accepted sales so far: one row per sale key without a clash."""
-    return resolved_keys(spark, layout).where(~F.col("clash")).select(*SALE_COLUMNS)
+    return resolve_checked(checked_rows(spark, layout))[0]
 
 
 def quarantined_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """The rejected rows so far, with their reason."""
-    rows = _read(spark, layout.rejected, _VALID_SCHEMA + ", reason string").select(
-        *SALE_COLUMNS, "reason"
-    )
-    clash_keys = resolved_keys(spark, layout).where(F.col("clash")).select(*SALE_KEY)
-    valid = _read(spark, layout.valid, _VALID_SCHEMA).select(*SALE_COLUMNS)
-    clashes = valid.join(clash_keys, list(SALE_KEY), "left_semi").withColumn(
-        "reason", F.lit("key_clash")
-    )
-    return rows.unionByName(clashes)
+    return resolve_checked(checked_rows(spark, layout))[1]
 
 
 def publish(store: TableStore, spark: SparkSession, layout: IngestLayout) -> DataFrame:
     """Write the current clean sales and quarantine to the store's tables."""
+    accepted, rejected = resolve_checked(checked_rows(spark, layout))
     for spec in (SALES_CLEAN, SALES_QUARANTINE):
         store.ensure(spec)
-    store.write(clean_sales(spark, layout), SALES_CLEAN, overwrite=True)
-    store.write(quarantined_sales(spark, layout), SALES_QUARANTINE, overwrite=True)
+    store.write(accepted, SALES_CLEAN, overwrite=True)
+    store.write(rejected, SALES_QUARANTINE, overwrite=True)
     return store.read(SALES_CLEAN)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from quotawise.operators.ingest import ingest_sales
 from quotawise.schema import AGENT_SALES, AGENTS, PRODUCTS
-from quotawise.streaming.ingest import IngestLayout, clean_sales, land_batch, quarantined_sales
+from quotawise.streaming.ingest import IngestLayout, clean_sales, quarantined_sales, start_sales_ingest
 
 # Made-up feed rows: few distinct values so copies and key clashes are common.
 SALE = st.tuples(
@@ -71,7 +71,7 @@ def test_ingest_matches_brute_force(spark, rows):
     assert Counter(tuple(r) for r in rejected.collect()) == want_bad
 
 
-def test_replayed_batches_change_nothing(spark):
+def test_stream_restart_changes_nothing(spark):
     agents, products = _tables(spark)
     rows = [
         (dt.datetime(2024, 1, 1, 9), 1, 10, D("1.00"), D("5.00"), dt.datetime(2024, 2, 1)),
@@ -80,11 +80,12 @@ def test_replayed_batches_change_nothing(spark):
         (dt.datetime(2024, 1, 2, 9), 2, 11, D("2.00"), D("5.00"), dt.datetime(2024, 3, 1)),
         (None, 2, 11, D("2.00"), D("5.00"), dt.datetime(2024, 3, 1)),
     ]
-    layout = IngestLayout(tempfile.mkdtemp(prefix="quotawise-ingest-"))
-    first = spark.createDataFrame(rows[:3], AGENT_SALES.schema)
-    second = spark.createDataFrame(rows[3:], AGENT_SALES.schema)
-    land_batch(first, 0, agents, products, layout)
-    land_batch(second, 1, agents, products, layout)
+    root = tempfile.mkdtemp(prefix="quotawise-ingest-")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    layout = IngestLayout(f"{root}/log")
+
+    def run():
+        start_sales_ingest(spark, landing, agents, products, layout, checkpoint).awaitTermination()
 
     def state():
         return (
@@ -92,9 +93,12 @@ def test_replayed_batches_change_nothing(spark):
             Counter(map(tuple, quarantined_sales(spark, layout).collect())),
         )
 
+    spark.createDataFrame(rows[:3], AGENT_SALES.schema).write.mode("append").parquet(landing)
+    run()
+    spark.createDataFrame(rows[3:], AGENT_SALES.schema).write.mode("append").parquet(landing)
+    run()
     once = state()
-    # A stop after batch 1's writes makes the stream run batch 1 again.
-    land_batch(second, 1, agents, products, layout)
+    # Starting again with nothing new to read must not store anything twice.
+    run()
     assert state() == once
-    want_ok, want_bad = brute_force(rows)
-    assert once == (want_ok, want_bad)
+    assert once == brute_force(rows)
