@@ -122,3 +122,29 @@ def test_seed_setup_generates_loadable_tables(spark, sf_dir):
     # Generated targets reference only seeded agents and are all on 1 January.
     assert report["sales_targets"]["written"]
     assert spark.sql(f"SELECT count(*) FROM {su.SEED_VIEW}").first()[0] >= 0
+
+
+def test_refresh_dashboard_equals_full_recompute(spark, scratch):
+    from quotawise.operators.metrics import kpi_dashboard
+
+    tables = _tiny_tables(spark)
+    agents, products, targets, sales = (
+        tables["agents"], tables["products"], tables["sales_targets"], tables["agent_sales"]
+    )
+    targets = targets.unionByName(
+        spark.createDataFrame([(1000, dt.date(2025, 1, 1), Decimal("1200.00"))], SALES_TARGETS.schema)
+    )
+    late = spark.createDataFrame(
+        # A sale of 2024 recorded in 2026: it changes 2024 and the 2025 previous-period revenue.
+        [(dt.datetime(2024, 6, 1, 9), 1000, 2001, Decimal("3.00"), Decimal("45.00"), dt.datetime(2026, 1, 5))],
+        SPECS["agent_sales"].schema,
+    )
+    store = TableStore(spark, f"{scratch}/refresh_store", "qw_test_refresh")
+    ld.store_dashboard(store, kpi_dashboard(agents, products, targets, sales))
+    all_sales = sales.unionByName(late)
+    merged = ld.refresh_dashboard(store, agents, products, targets, all_sales, late)
+    want = kpi_dashboard(agents, products, targets, all_sales)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+    row = {r.from_date: r for r in merged.where("agent_id = 1000").collect()}
+    assert row[dt.date(2024, 1, 1)].sales == Decimal("315.0000")
+    assert row[dt.date(2025, 1, 1)].sales_prev_year == Decimal("315.0000")
