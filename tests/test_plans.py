@@ -129,3 +129,20 @@ def test_ingest_plan_has_no_python(spark, sf_dir):
     for df in (accepted, rejected):
         assert "EvalPython" not in _plan(df)
     assert loads.SALES_INGEST_SQL
+
+
+def test_current_figures_cut_the_feed_in_the_scan(spark, sf_dir):
+    import re
+
+    df = dashboard.current_metrics(spark, sf_dir)
+    text = df._jdf.queryExecution().simpleString()
+    scan = re.search(r"agent_sales\.parquet\].*?PushedFilters: \[([^\]]*)\]", text)
+    assert scan is not None and "GreaterThanOrEqual(sale_ts," in scan.group(1)
+    # The cut never changes a current row: same rows as without it.
+    t = load_tables(spark, sf_dir)
+    from quotawise.operators import metrics as m
+
+    uncut = m.current_metrics(
+        m.kpi_dashboard(t.agents, t.products, t.sales_targets, t.agent_sales), dashboard.AS_OF
+    )
+    assert {tuple(r) for r in df.collect()} == {tuple(r) for r in uncut.collect()}
