@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, packing, quality, sharding, simhash, token_files, tokens
+from . import bpe, licenses, packing, passages, quality, sharding, simhash, token_files, tokens
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +67,16 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level ids of every document, and the text that they decode to."""
     return bpe.round_trip(_documents(spark, sf_dir), _vocabulary("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur again."""
+    found = passages.repeated_spans(_documents(spark, sf_dir).select("doc_id", "text"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(passages.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
