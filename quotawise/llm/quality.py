@@ -137,7 +137,9 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = bits[0].cast("long")
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit.cast("long"))
-    return df.select(*[F.col("_row")[c].alias(c) for c in keep], *MEASURES, failed.alias("failed_rules"))
+    # Generated columns: a filter on them stays above and doesn't evaluate the rules again.
+    ledger = F.inline_outer(F.array(F.struct(*MEASURES, failed.alias("failed_rules"))))
+    return df.select("_row", ledger).select(*[F.col("_row")[c].alias(c) for c in keep], *MEASURES, "failed_rules")
 
 
 def passes(policy: Policy, failed: str = "failed_rules") -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, packing, passages, quality, sharding, simhash, token_files, tokens
+from . import bpe, licenses, packing, pages, passages, quality, sharding, simhash, token_files, tokens, topk
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,3 +80,22 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(passages.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, in steps of 1/64 per component.
+
+    Vectors with a null, infinite or undefined component take no part.
+    """
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return topk.top_k(
+        vectors.where(finite).select("vec_id", steps.alias("steps")), F.col("vec_id") % 20 == 0, 20, "vec_id", "steps"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.select("page_id", "url", "text", "n_chars")
