@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotawise.functions.time import date_literal, midnight
+from quotawise.functions.time import date_literal
 from quotawise.operators.metrics import SUM_TYPE
-from quotawise.operators.periods import assign_periods, target_periods
+from quotawise.operators.periods import assign_days, target_periods
 from quotawise.schema import OPEN_END
 
 
@@ -55,8 +55,11 @@ def unassigned_sales(
         .groupBy("agent_id")
         .agg(F.min("from_date").alias("_first_from"))
     )
+    # Summed again without the product, a busy agent has one row per day at the next join.
     s = (
         daily.join(known_products, "product_id", "left")
+        .groupBy("agent_id", "_day", "_has_product")
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_revenue").alias("_revenue"))
         .join(known_agents, "agent_id", "left")
         .join(first, "agent_id", "left")
     )
@@ -83,19 +86,18 @@ def unassigned_sales(
 def late_sale_arrivals(products: DataFrame, targets: DataFrame, sales: DataFrame) -> DataFrame:
     """Per agent and period: lines recorded on or after the period's end.
 
-    A line can only be late when it was recorded on a later day than it was
-    sold, so that cheap row filter runs before the range join and removes
-    the great majority of rows from it.
+    Lateness depends only on the days of the sale and of its arrival, so the lines
+    recorded on a later day than sold are summed by those days before the range join.
     """
     priced = sales.join(products.select("product_id"), "product_id", "left_semi")
-    candidates = priced.where(
-        F.col("sale_ts").isNotNull() & (F.to_date("recorded_at") > F.to_date("sale_ts"))
+    by_day = (
+        priced.where(F.col("sale_ts").isNotNull() & (F.to_date("recorded_at") > F.to_date("sale_ts")))
+        .groupBy("agent_id", F.to_date("sale_ts").alias("sale_date"), F.to_date("recorded_at").alias("_arrived"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
     )
-    assigned = assign_periods(candidates, target_periods(targets), keep_end=True)
-    end = midnight(F.col("to_date"))
-    late = assigned.where(F.col("recorded_at") >= end)
+    late = assign_days(by_day, target_periods(targets), keep_end=True).where(F.col("_arrived") >= F.col("to_date"))
     return late.groupBy("agent_id", "from_date").agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        F.sum(F.col("quantity") * F.col("unit_price")).cast(SUM_TYPE).alias("late_revenue"),
-        F.max(F.timestamp_diff("DAY", end, F.col("recorded_at"))).cast("int").alias("max_delay_days"),
+        F.sum("_rows").cast("long").alias("late_rows"),
+        F.sum("_revenue").cast(SUM_TYPE).alias("late_revenue"),
+        F.max(F.datediff("_arrived", "to_date")).cast("int").alias("max_delay_days"),
     )

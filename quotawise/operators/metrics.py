@@ -245,31 +245,32 @@ def display_values(metrics: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def product_discounts(lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_discounts(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and sale year: lines, units, net and list value, weighted discount.
 
-    One grouped aggregate over the priced lines; the partial aggregate runs
-    before the shuffle, so a best-selling product is combined in every map
-    task rather than gathered in one.
+    The list price is one value per product, so the feed is summed before it meets the
+    catalog; a best-selling product is combined in every map task.
     """
+    known = F.when(F.col("unit_price").isNotNull(), F.col("quantity"))
     sums = (
-        lines.where(F.col("sale_ts").isNotNull())
+        sales.where(F.col("sale_ts").isNotNull())
         .groupBy("product_id", F.year("sale_ts").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("net").cast(SUM_TYPE).alias("revenue"),
-            F.sum("gross").cast(SUM_TYPE).alias("list_value"),
-            F.sum(F.col("gross") - F.col("net")).alias("_markdown"),
+            F.sum("quantity").cast(T.DecimalType(22, 2)).alias("units"),
+            F.sum(known).cast(T.DecimalType(22, 2)).alias("_priced_units"),
+            F.sum(F.col("quantity") * F.col("unit_price")).cast(SUM_TYPE).alias("revenue"),
         )
+        .join(products.select("product_id", "product_name", "list_price"), "product_id", "inner")
+        .withColumn("list_value", (F.col("units") * F.col("list_price")).cast(SUM_TYPE))
+        .withColumn("_markdown", (F.col("_priced_units") * F.col("list_price")).cast(SUM_TYPE) - F.col("revenue"))
     )
-    names = products.select("product_id", "product_name")
-    return sums.join(names, "product_id", "inner").select(
+    return sums.select(
         "product_id",
         "product_name",
         "year",
         "lines",
-        F.col("units").cast(T.DecimalType(22, 2)).alias("units"),
+        "units",
         "revenue",
         "list_value",
         discount_percent(F.col("_markdown"), F.col("list_value")).alias("discount_percent"),

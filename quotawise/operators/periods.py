@@ -66,7 +66,9 @@ def assign_periods(
     return r.join(p, cond, "inner").select("r.*", *extra)
 
 
-def assign_days(daily: DataFrame, periods: DataFrame, day_col: str = "sale_date") -> DataFrame:
+def assign_days(
+    daily: DataFrame, periods: DataFrame, day_col: str = "sale_date", *, keep_end: bool = False
+) -> DataFrame:
     """Per-day rows with the from_date of the period holding the day."""
     d = daily.alias("d")
     p = periods.select("agent_id", "from_date", "to_date").alias("p")
@@ -75,4 +77,5 @@ def assign_days(daily: DataFrame, periods: DataFrame, day_col: str = "sale_date"
         & (F.col(f"d.{day_col}") >= F.col("p.from_date"))
         & (F.col(f"d.{day_col}") < F.col("p.to_date"))
     )
-    return d.join(p, cond, "inner").select("d.*", F.col("p.from_date"))
+    extra = [F.col("p.from_date")] + ([F.col("p.to_date")] if keep_end else [])
+    return d.join(p, cond, "inner").select("d.*", *extra)

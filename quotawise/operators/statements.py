@@ -1,14 +1,15 @@
 """Batch rendering of one HTML dashboard statement per agent.
 
 A dashboard page shows one signed-in agent at a time.  Here every agent with a current period gets its statement in one job, as a
-table of (agent_id, html).  The template is split into literal text and
+table of (agent_id, page_no, html).  The template is split into literal text and
 named fields once, on the driver; each row is then one ``concat`` of
 literals and columns, evaluated in generated code.  Every inserted value is
 HTML-escaped (all occurrences), and inserted text is never re-scanned for
 placeholders.
 
-A statement lists the agent's newest ``max_lines`` sales lines and states
-how many lines exist in total; the full history is the sales detail table.
+A statement lists every sales line.  It comes in pages of a fixed number of
+lines, so that no row grows with an agent's history; an agent's pages joined
+in order are one complete document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotawise.functions.text import fixed_or_empty, html_escape, iso_date_text
-from quotawise.operators.details import join_in_line_order, line_counts, newest_lines
+from quotawise.operators.details import join_in_line_order, line_counts
 from quotawise.operators.metrics import display_values
 
 STATEMENT_TEMPLATE = """<section class="statement band-{band}">
@@ -30,7 +31,7 @@ STATEMENT_TEMPLATE = """<section class="statement band-{band}">
 <tr><td>Target</td><td>{target}</td><td></td></tr>
 <tr><td>Discount</td><td>{discount}</td><td></td></tr>
 </table>
-<p class="lines">Showing {shown} of {line_count} sales lines, newest first.</p>
+<p class="lines">{line_count} sales lines, newest first.</p>
 <table class="lines">
 <tr><th>Date</th><th>Product</th><th>Quantity</th><th>Unit price</th></tr>
 {lines}</table>
@@ -73,17 +74,26 @@ def _row_html() -> Column:
 
 
 def agent_statements(
-    metrics: DataFrame, lines: DataFrame, *, max_lines: int = 100, template: str = STATEMENT_TEMPLATE
+    metrics: DataFrame, lines: DataFrame, *, page_lines: int = 500, template: str = STATEMENT_TEMPLATE
 ) -> DataFrame:
-    """agent_id, band, line_count, html for each agent in ``metrics``."""
-    shown = newest_lines(lines, max_lines)
-    rendered = shown.groupBy("agent_id").agg(
-        join_in_line_order(_row_html()).alias("lines_html"),
-        F.count(F.lit(1)).alias("shown"),
+    """agent_id, page_no (from 1) and html for each agent in ``metrics``.
+
+    ``lines`` are numbered sales lines.  The first page opens the statement and the last
+    one closes it; an agent without sales has one page without lines.
+    """
+    page = F.floor((F.col("line_no") - 1) / page_lines).cast("int") + 1
+    rendered = lines.groupBy("agent_id", page.alias("page_no")).agg(
+        join_in_line_order(_row_html()).alias("lines_html")
+    )
+    last = F.greatest(F.ceil(F.col("line_count") / page_lines).cast("int"), F.lit(1))
+    pages = (
+        display_values(metrics, "user_name")
+        .join(line_counts(lines), "agent_id", "left")
+        .withColumn("line_count", F.coalesce("line_count", F.lit(0)))
+        .withColumn("last_page", last)
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), F.col("last_page"))))
+        .join(rendered, ["agent_id", "page_no"], "left")
     )
-    counts = line_counts(lines)
-    texts = display_values(metrics, "user_name")
-    base = texts.join(counts, "agent_id", "left").join(rendered, "agent_id", "left")
     fields = {
         "band": html_escape(F.coalesce(F.col("band"), F.lit("none"))),
         "year": F.col("year_text"),
@@ -93,13 +103,12 @@ def agent_statements(
         "prev_sales": F.col("prev_sales_text"),
         "target": F.col("target_text"),
         "discount": F.col("discount_text"),
-        "shown": F.coalesce(F.col("shown"), F.lit(0)),
-        "line_count": F.coalesce(F.col("line_count"), F.lit(0)),
-        "lines": F.coalesce(F.col("lines_html"), F.lit("")),
+        "line_count": F.col("line_count"),
     }
-    return base.select(
-        "agent_id",
-        "band",
-        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
-        fill_template(template, fields).alias("html"),
+    head, tail = template.split("{lines}")
+    html = F.concat(
+        F.when(F.col("page_no") == 1, fill_template(head, fields)).otherwise(""),
+        F.coalesce("lines_html", F.lit("")),
+        F.when(F.col("page_no") == F.col("last_page"), fill_template(tail, fields)).otherwise(""),
     )
+    return pages.select("agent_id", "page_no", html.alias("html"))

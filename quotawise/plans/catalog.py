@@ -11,7 +11,7 @@ from quotawise.sources.tables import load_tables
 def product_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and sale year: lines, units, revenue, list value, weighted discount."""
     t = load_tables(spark, data_dir)
-    return m.product_discounts(m.sales_lines(t.agent_sales, t.products), t.products)
+    return m.product_discounts(t.agent_sales, t.products)
 
 
 PRODUCT_DISCOUNT_REPORT_SQL = """

@@ -123,20 +123,6 @@ def dashboard_display_values(
     return m.display_values(current_metrics(spark, data_dir, as_of=as_of))
 
 
-def current_metrics_for_name(metrics: DataFrame, name: str | None) -> DataFrame:
-    """Current metrics of the agents whose folded user name equals ``name``.
-
-    The name is passed to Spark SQL as a bound parameter, never spliced into
-    the statement text, so quotes or SQL inside it are plain data.
-    """
-    spark = metrics.sparkSession
-    metrics.createOrReplaceTempView(CURRENT_VIEW)
-    return spark.sql(
-        f"SELECT * FROM {CURRENT_VIEW} WHERE lower(rtrim(user_name)) = lower(rtrim(:name))",
-        args={"name": name},
-    )
-
-
 def stored_user_name(spark: SparkSession, data_dir: str, agent_id: int) -> str | None:
     """The stored user name of one agent (a single value, looked up by id)."""
     row = (

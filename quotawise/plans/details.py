@@ -13,7 +13,7 @@ from quotawise.plans.dashboard import AS_OF, RED_BELOW, agents_named, current_kp
 from quotawise.sources.tables import load_tables
 
 MAX_LINES = 100
-DETAILS_VIEW = "sales_detail_lines"
+PAGE_LINES = 500
 
 
 def sales_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +22,6 @@ def sales_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return dt.sales_details(t.agents, t.products, t.agent_sales)
 
 
-def details_for_name(details: DataFrame, name: str | None) -> DataFrame:
-    """Detail lines of agents whose folded user name equals the bound ``name``."""
-    spark = details.sparkSession
-    details.createOrReplaceTempView(DETAILS_VIEW)
-    return spark.sql(
-        f"SELECT * FROM {DETAILS_VIEW} WHERE lower(rtrim(user_name)) = lower(rtrim(:name))",
-        args={"name": name},
-    )
-
-
 def details_for_user(
     spark: SparkSession, data_dir: str, *, name: str | None = None, agent_id: int = 1000
 ) -> DataFrame:
@@ -60,14 +50,14 @@ def agent_statements(
     data_dir: str,
     *,
     as_of: _dt.datetime = AS_OF,
-    max_lines: int = MAX_LINES,
+    page_lines: int = PAGE_LINES,
 ) -> DataFrame:
-    """One rendered HTML statement per agent with a current period."""
+    """The rendered HTML statement of every agent with a current period, in pages."""
     t = load_tables(spark, data_dir)
     kpi = current_kpi(t.agents, t.products, t.sales_targets, t.agent_sales, as_of)
     metrics = metrics_at(kpi, as_of, red_below=RED_BELOW)
-    lines = dt.detail_lines(t.agents, t.products, t.agent_sales)
-    return st.agent_statements(metrics, lines, max_lines=max_lines)
+    lines = dt.sales_details(t.agents, t.products, t.agent_sales)
+    return st.agent_statements(metrics, lines, page_lines=page_lines)
 
 
 _DETAIL_LINES_SQL = """

@@ -74,7 +74,3 @@ def warehouse_root(spark: SparkSession) -> str:
 def store_root(spark: SparkSession, job: str) -> str:
     """Folder of the table store a named job writes to."""
     return f"{warehouse_root(spark)}/quotawise/{job}"
-
-
-def stream_checkpoint(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/quotawise-streams/{job}"

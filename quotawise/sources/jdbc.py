@@ -23,7 +23,8 @@ RANGE_COLUMNS = {
     "agents": "agent_id",
     "products": "product_id",
     "sales_targets": "agent_id",
-    "agent_sales": "agent_id",
+    # Not the agent: the busiest one would fill a single reader.
+    "agent_sales": "sale_ts",
     "login_attempts": "attempt_id",
 }
 
@@ -71,7 +72,7 @@ def read_jdbc_table(
             reader = (
                 reader.option("partitionColumn", column)
                 .option("lowerBound", str(lo))
-                .option("upperBound", str(int(hi) + 1))
+                .option("upperBound", str(hi + 1 if isinstance(hi, int) else hi))
                 .option("numPartitions", str(num_partitions))
             )
     return conform(reader.load(), spec)

@@ -84,7 +84,8 @@ def checksum(df: DataFrame) -> DataFrame:
     these agree; computing it is one scan with a global aggregate, no
     shuffle of the rows themselves.
     """
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash skips NULLs, so their places go in as well.
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("hash_sum"),

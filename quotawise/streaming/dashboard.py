@@ -3,18 +3,20 @@
 Each micro-batch prices its sales against the catalog, sums them per agent
 and day, and maps the days to the agents' target periods (the same plan as
 the batch dashboard).  These per-period partial sums are added to the sums
-of all earlier batches, and the result is stored as version ``batch_id``:
+of all earlier batches:
 
-    sums[v] = sum by (agent, period) of (sums[v - 1] + partial sums of batch v)
+    sums after batch n = sum by (agent, period) of (sums after n - 1, partial sums of n)
 
 A late sale lands in the period its sale time falls in, however late it
 arrives, and so also changes the next period's previous-period revenue.
 The stored dashboard is rebuilt from the newest sums after every batch; both
 tables are as small as the number of periods, not the number of sales.
 
-Versions make the stream safe to stop and restart: a batch that runs again
-reads the version before it and rewrites its own version with the same
-rows, so nothing is counted twice.
+Two folders take turns: a batch reads the one of the batch before it and writes
+the other, with its batch id.  A batch that runs again finds its predecessor
+untouched and writes the same rows, so nothing is counted twice and nothing
+piles up.  If the predecessor's sums are missing the batch fails, since going
+on would lose sales.
 """
 
 from __future__ import annotations
@@ -50,27 +52,20 @@ class DashboardLayout:
         return f"{self.root}/dashboard"
 
 
-def _latest_sums(spark: SparkSession, layout: DashboardLayout, before: int) -> DataFrame | None:
-    """Sums as of the batch before ``before``.
+def _slot(layout: DashboardLayout, batch_id: int) -> str:
+    return f"{layout.sums}/slot_{batch_id % 2}"
 
-    Batch ids are consecutive, so that is normally version ``before - 1``,
-    read directly; otherwise the newest older version is looked up.
-    """
-    if before == 0:
-        return None
-    try:
-        return spark.read.parquet(f"{layout.sums}/version={before - 1}")
-    except AnalysisException:
-        pass
+
+def _stored_sums(spark: SparkSession, layout: DashboardLayout, batch_id: int) -> DataFrame:
+    """The sums after ``batch_id``; raises when they are not there."""
+    missing = f"the sums of batch {batch_id} are missing from {layout.sums}"
     try:
-        versions = spark.read.parquet(layout.sums)
-    except AnalysisException:
-        return None
-    older = versions.where(F.col("version") < before)
-    last = older.agg(F.max("version")).first()[0]
-    if last is None:
-        return None
-    return older.where(F.col("version") == last).drop("version")
+        stored = spark.read.parquet(_slot(layout, batch_id))
+    except AnalysisException as error:
+        raise RuntimeError(missing) from error
+    if stored.where(F.col("batch") == batch_id).limit(1).count() == 0:
+        raise RuntimeError(missing)
+    return stored.where(F.col("agent_id").isNotNull()).drop("batch")
 
 
 def update_batch(
@@ -83,21 +78,23 @@ def update_batch(
 ) -> None:
     spark = batch.sparkSession
     partial = period_sums(daily_sums(sales_lines(batch, products)), periods)
-    previous = _latest_sums(spark, layout, batch_id)
-    combined = partial if previous is None else previous.unionByName(partial)
+    combined = partial
+    if batch_id > 0:
+        combined = _stored_sums(spark, layout, batch_id - 1).unionByName(partial)
     sums = combined.groupBy("agent_id", "from_date").agg(
         F.sum("sales").cast(SUM_TYPE).alias("sales"),
         F.sum("gross").alias("gross"),
         F.sum("markdown").alias("markdown"),
     )
+    # One row without an agent carries the batch id, also when no sale fell in a period.
+    nobody = [F.lit(None).cast(f.dataType).alias(f.name) for f in sums.schema.fields]
     (
-        sums.withColumn("version", F.lit(batch_id).cast("long"))
+        sums.union(spark.range(1).select(*nobody))
+        .withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(layout.sums)
+        .parquet(_slot(layout, batch_id))
     )
-    stored_sums = spark.read.parquet(f"{layout.sums}/version={batch_id}")
+    stored_sums = _stored_sums(spark, layout, batch_id)
     assemble_dashboard(agents, periods, stored_sums).write.mode("overwrite").parquet(layout.dashboard)
 
 

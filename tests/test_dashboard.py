@@ -1,5 +1,6 @@
 import pytest
 
+from quotawise.plans.details import details_for_user
 from quotawise.plans import dashboard as d
 from tests.support import assert_same_rows, columns_of
 
@@ -71,8 +72,7 @@ def test_view_can_be_dropped(spark, sf_dir):
 
 
 def test_bound_name_is_data(spark, sf_dir):
-    metrics = d.current_metrics(spark, sf_dir)
     # Made-up injection attempt: must match nothing and raise nothing.
     attack = "x' OR '1'='1"
-    assert d.current_metrics_for_name(metrics, attack).count() == 0
-    assert d.current_metrics_for_name(metrics, None).count() == 0
+    assert d.dashboard_for_user(spark, sf_dir, name=attack).count() == 0
+    assert details_for_user(spark, sf_dir, name=attack).count() == 0

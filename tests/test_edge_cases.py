@@ -112,15 +112,32 @@ def test_statement_for_agent_without_sales(edge, spark):
     no_sales = sales.where("agent_id <> 1001")
     kpi = m.kpi_dashboard(agents, products, targets, no_sales)
     metrics = m.current_metrics(kpi, ts(2026, 6, 15, 12))
-    lines = det.detail_lines(agents, products, no_sales)
+    lines = det.sales_details(agents, products, no_sales)
     out = {r.agent_id: r for r in st.agent_statements(metrics, lines).collect()}
     assert set(out) == {1000, 1001, 1002}
-    assert out[1001].line_count == 0
+    assert "<p class=\"lines\">0 sales lines" in out[1001].html
     assert "<td>Sales</td><td>0.00</td>" in out[1001].html
     assert "<td>Discount</td><td></td>" in out[1001].html
     assert "Chair &amp; &lt;Desk&gt;" in out[1000].html
 
 
+def test_statement_pages_hold_every_line_once(edge):
+    agents, products, targets, sales = edge
+    metrics = m.current_metrics(m.kpi_dashboard(agents, products, targets, sales), ts(2026, 6, 15, 12))
+    lines = det.sales_details(agents, products, sales)
+    whole = {r.agent_id: r.html for r in st.agent_statements(metrics, lines).collect()}
+    counts = {r.agent_id: r["count"] for r in lines.groupBy("agent_id").count().collect()}
+    pages = st.agent_statements(metrics, lines, page_lines=1).orderBy("agent_id", "page_no").collect()
+    joined = {}
+    for r in pages:
+        joined[r.agent_id] = joined.get(r.agent_id, "") + r.html
+    assert joined == whole
+    assert max(counts.values()) >= 3
+    for agent, html in whole.items():
+        assert sum(r.agent_id == agent for r in pages) == max(1, counts.get(agent, 0))
+        assert html.count("<tr><td>2") == counts.get(agent, 0)
+
+
 def test_derived_usernames_fold_case(spark):
     people = spark.createDataFrame(
         [(1, "Mira", "Oak", "x", "s"), (2, "MIRA", "Elm", "x", "s"), (3, "Örn", "Ash", "x", "s")],
