@@ -38,8 +38,8 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int, k
         encode = tokens.encoder(shared.value).encode
         for batch in batches:
             rows = []
-            for doc, body in zip(batch["doc"], batch["body"]):
-                ids = np.append(encode(body), end_id).astype("<u4")
+            for doc, found in zip(batch["doc"], encode(batch["body"])):
+                ids = np.append(found, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     rows.append((doc, piece, start, len(part), zlib.crc32(part)))

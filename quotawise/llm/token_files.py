@@ -66,7 +66,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, key: str = "doc_
         shard = TaskContext.get().partitionId()
         place = 0
         for batch in batches:
-            ids = [np.append(encoder.encode(t), end_id).astype(encoder.dtype).tobytes() for t in batch["body"]]
+            ids = [np.append(found, end_id).astype(encoder.dtype).tobytes() for found in encoder.encode(batch["body"])]
             yield pd.DataFrame({"shard": shard, "place": range(place, place + len(ids)), "doc": batch["doc"].astype("Int64"), "ids": ids})
             place += len(ids)
 
@@ -76,9 +76,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, key: str = "doc_
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, dtype=width))
-                total[: len(found)] += found
+            total += np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype=width), minlength=size)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen, "n": total[seen]})
 

@@ -7,18 +7,24 @@ the cache is emptied when it is full.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
+# Words sent through the tokenizer in one text.
+JOINED_WORDS = 256
+# Texts whose new words are looked up together.
+TEXTS_AT_ONCE = 256
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across white space."""
+    """Encodes texts with a tokenizer that ignores case and never joins words across white space."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -28,24 +34,57 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: Iterable[str]) -> None:
-        if len(self.words) > CACHED_WORDS:
-            self.words = {"": b""}
-        todo = list(words)
-        for word, found in zip(todo, self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)):
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.word_ends = None
+        if suffix:
+            self.word_ends = np.zeros(size, dtype=bool)
+            for token, number in self.tokenizer.get_vocab().items():
+                self.word_ends[number] = token.endswith(suffix)
+
+    def _letters(self, words: list[str]) -> None:
+        """Learn words of letters alone, many in one call: each ends in a word-end token."""
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at : at + JOINED_WORDS]
+            found = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(found, dtype=self.dtype)
+            stops = (np.flatnonzero(self.word_ends[ids]) + 1).tolist()
+            if len(stops) != len(part):
+                self._each(part)
+                continue
+            data, width, begin = ids.tobytes(), self.dtype.itemsize, 0
+            for word, stop in zip(part, stops):
+                self.words[word] = data[begin * width : stop * width]
+                begin = stop
+
+    def _each(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.words[word] = np.array(found.ids, dtype=self.dtype).tobytes()
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text, without special tokens at its ends; none for null or empty."""
-        words = (text or "").replace("\n", " ").split(" ")
-        for _ in range(2):
-            try:
-                return np.frombuffer(b"".join([self.words[w] for w in words]), dtype=self.dtype)
-            except KeyError:
-                self._learn({w for w in words if w not in self.words})
-        # A text with more distinct words than the cache holds.
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+    def _learn(self, words: Iterable[str]) -> None:
+        built, others = [], []
+        for word in words:
+            # A mark after letters is a word of its own, and case is ignored.
+            core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+            if core.isalpha() and self.word_ends is not None:
+                built.append((word, core.lower() if core.isascii() else core, mark))
+            else:
+                others.append(word)
+        self._each([*others, ".", ","])
+        self._letters(list({core for _, core, _ in built if core not in self.words}))
+        for word, core, mark in built:
+            self.words[word] = self.words[core] + self.words[mark]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, without special tokens at its ends; none for null or empty."""
+        texts = iter(texts)
+        while part := [(t or "").replace("\n", " ").split(" ") for t in islice(texts, TEXTS_AT_ONCE)]:
+            if len(self.words) > CACHED_WORDS:
+                self.words = {"": b""}
+            if new := set().union(*part).difference(self.words):
+                self._learn(new)
+            known = self.words
+            for words in part:
+                yield np.frombuffer(b"".join([known[w] for w in words]), dtype=self.dtype)
 
 
 def encoder(definition: str) -> WordEncoder:
