@@ -22,16 +22,17 @@ SEQUENCE_TOKENS = 2048
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass every rule for prose; null and empty texts don't."""
-    ledger = quality.quality_ledger(docs)
-    return ledger.where(quality.passes(quality.PROSE)).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return quality.quality_ledger(whole).where(quality.passes(quality.PROSE)).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
     groups = simhash.simhash_groups(docs, shingle=3, radius=3)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
     # Rows that repeat an id would all match it.
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
         .agg(F.sum("votes").alias("votes"), F.min("diagonal").cast("long").alias("start"))
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / (F.col("n_template") - 1)))
     )
-    hit = F.when(long, F.col("share") >= _LEAST_SHARE).otherwise(F.col("share") == 1.0)
+    whole = F.when(long, F.col("share") >= _LEAST_SHARE).otherwise(F.col("share") == 1.0)
+    hit = F.col("template").isNotNull() & whole
     base = hit & F.col("is_base")
 
     def names(condition: Column) -> Column:

@@ -285,9 +285,9 @@ def cut_repeats(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
             out.append("".join(kept) + data[at:].decode("utf-8", "ignore"))
         return pd.Series(out)
 
-    found = repeated_spans(docs, length, text)
-    body = F.col(f"`{text}`")
-    changed = F.pandas_udf(cut, "string")(F.when(F.size("spans") > 0, body).otherwise(""), "spans")
-    return found.withColumn(text, F.when(F.size("spans") > 0, changed).otherwise(body)).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    # The other columns travel together, whatever their names are.
+    whole = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("body"))
+    found = repeated_spans(whole, length, "body")
+    changed = F.pandas_udf(cut, "string")(F.when(F.size("spans") > 0, F.col("body")).otherwise(""), "spans")
+    new = F.when(F.size("spans") > 0, changed).otherwise(F.col("body"))
+    return found.select(*[new.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns])
