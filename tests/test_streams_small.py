@@ -5,11 +5,14 @@ import tempfile
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
+
 from quotawise.operators.credentials import match_credentials
 from quotawise.operators.metrics import kpi_dashboard
+from quotawise.operators.periods import target_periods
 from quotawise.schema import AGENT_SALES, AGENTS, LOGIN_ATTEMPTS, PRODUCTS, SALES_TARGETS
 from quotawise.streaming.credentials import start_credential_stream, stored_outcomes
-from quotawise.streaming.dashboard import DashboardLayout, start_dashboard_stream, stored_dashboard
+from quotawise.streaming.dashboard import DashboardLayout, start_dashboard_stream, stored_dashboard, update_batch
 
 
 def _dims(spark):
@@ -60,6 +63,26 @@ def test_dashboard_stream_counts_late_sales_once(spark):
     assert once == Counter(map(tuple, kpi_dashboard(agents, products, targets, all_sales).collect()))
 
 
+def test_dashboard_stream_survives_a_first_batch_outside_all_periods(spark):
+    agents, products, targets = _dims(spark)
+    periods = target_periods(targets)
+    rows = [
+        (dt.datetime(2023, 3, 1, 9), 1000, 2000, D("2.00"), D("90.00"), dt.datetime(2023, 3, 1, 10)),
+        (dt.datetime(2024, 3, 1, 9), 1000, 2000, D("1.00"), D("90.00"), dt.datetime(2024, 3, 1, 10)),
+    ]
+    first, second = (spark.createDataFrame([r], AGENT_SALES.schema) for r in rows)
+    layout = DashboardLayout(tempfile.mkdtemp(prefix="quotawise-dash-batches-"))
+    update_batch(first, 0, agents, products, periods, layout)
+    assert all(r.sales is None for r in stored_dashboard(spark, layout, agents, targets).collect())
+    # The same batch twice counts once.
+    for _ in range(2):
+        update_batch(second, 1, agents, products, periods, layout)
+    want = Counter(map(tuple, kpi_dashboard(agents, products, targets, first.union(second)).collect()))
+    assert Counter(map(tuple, stored_dashboard(spark, layout, agents, targets).collect())) == want
+    with pytest.raises(RuntimeError, match="missing"):
+        update_batch(second, 3, agents, products, periods, layout)
+
+
 def test_credential_stream_writes_each_outcome_once(spark):
     agents, _, _ = _dims(spark)
     # Made-up login attempts.
