@@ -27,12 +27,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = simhash.simhash_groups(docs, shingle=3, radius=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    # Rows that repeat an id would all match it.
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document, that of the smallest id, of each group of near duplicates.
+
+    Ids may be null or repeat: texts under one id are told apart, and copies under one id
+    leave one row.
+    """
+    # Equal only for rows with the same id and text.
+    own = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    named = docs.select(F.struct("doc_id", own.alias("own")).alias("name"), "text")
+    groups = simhash.simhash_groups(named, key="name", shingle=3, radius=3)
+    first = groups.where("name.own = component_id.own").select(F.col("name.own").alias("own"))
+    whole = docs.select(F.struct("*").alias("document"), own.alias("own"))
+    return whole.join(first, "own", "left_semi").dropDuplicates(["own"]).select("document.*")
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

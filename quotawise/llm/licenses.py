@@ -48,6 +48,7 @@ NOTICES = (
 )
 
 # Everything that separates words: ASCII other than letters and digits.
+_MARKS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 _BREAKS = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 # Words that may be inserted or missing between two parts of one long notice.
 _SLACK = 3
@@ -75,7 +76,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     result; columns other than the key and the text are left out.
     """
     templates = F.broadcast(template_pairs(docs.sparkSession, phrases, notices))
-    trimmed = F.regexp_replace(F.coalesce(F.col(f"`{text}`"), F.lit("")), f"^{_BREAKS}|{_BREAKS}$", "")
+    trimmed = F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(_MARKS))
     words = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(f"`{key}`").alias("doc"),

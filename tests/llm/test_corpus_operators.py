@@ -90,6 +90,9 @@ def test_license_places_and_long_notices(docs, spark):
     r = got[11]
     assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (11, 3, 3, 8, "gpl,mit")
     assert (got[0].n_words, got[0].labels, got[0].score, got[0].first_word) == (0, "", 0.0, None)
+    # U+0085 is a word of its own; only ASCII marks are breaks.
+    odd = spark.createDataFrame([(1, " .a \x85"), (2, "mit license" + " " * 300_000 + "b")], "doc_id long, text string")
+    assert {i: (r.n_words, r.labels) for i, r in _by_id(licenses.scan_licenses(odd)).items()} == {1: (2, ""), 2: (3, "mit")}
     # A notice with two words put in still counts.
     notice = licenses.NOTICES[5][1].replace("any person", "any other kind person")
     one = spark.createDataFrame([(1, notice)], "doc_id long, text string")
@@ -258,6 +261,14 @@ def test_empty_tables(docs, definition):
         assert df.count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    texts = [_filler(20 + i, 60) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (9, texts[3]), (7, None), (8, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_duplicates(spark, df, "").collect()
+    assert sorted(map(str, got)) == sorted(str(r) for r in df.collect()[:4] + df.collect()[6:7])
+
+
 def test_pipeline_stages_keep_the_columns(docs, spark):
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
