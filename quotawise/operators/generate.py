@@ -114,8 +114,8 @@ def generate_sales(
 
     sale_ts: 1 January of ``year`` plus ``code`` days, 09:00:00.000 to
     16:59:59.999 in whole milliseconds; quantity 1 + floor(sqrt(500 u));
-    unit_price list_price * (1 - 0.1 sqrt(u')) rounded to cents, never
-    below 0.9 * list_price.  ``ranked`` (product_id, list_price, offset) can
+    unit_price list_price * (1 - 0.1 sqrt(u')) rounded half-up to cents.
+    ``ranked`` (product_id, list_price, offset) can
     be passed when the catalog's offsets are already known.
     """
     chars = username_characters(agents)
@@ -134,10 +134,7 @@ def generate_sales(
     sale_ts = F.timestamp_add("MILLISECOND", offset_ms, day.cast("timestamp_ntz"))
     quantity = (F.lit(1) + F.floor(F.sqrt(u_qty * 500))).cast(MONEY)
     factor = (F.lit(1.0) - F.lit(0.1) * F.sqrt(u_price)).cast(T.DecimalType(20, 18))
-    # Rounding to cents can land one cent under 0.9 x list price; the price is
-    # kept at the smallest cent not below that bound.
-    floor_price = F.ceil(F.col("list_price") * F.lit(Decimal("90"))) / F.lit(100)
-    unit_price = F.greatest(F.round(F.col("list_price") * factor, 2), floor_price).cast(MONEY)
+    unit_price = F.round(F.col("list_price") * factor, 2).cast(MONEY)
     return picked.select(
         "agent_id",
         "position",

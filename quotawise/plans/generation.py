@@ -5,8 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotawise.operators import generate as g
+from quotawise.plans.loads import append_checked, open_store
+from quotawise.schema import AGENT_SALES, SALES_TARGETS
+from quotawise.session import require_checkpoint_dir
 from quotawise.sources.tables import load_tables
 
 YEAR = 2026
@@ -36,14 +40,31 @@ def generate_targets(
     growth: Decimal = GROWTH,
     years: int = YEARS,
 ) -> DataFrame:
-    """``years`` yearly targets per agent ending at ``year``."""
-    return g.generate_targets(load_tables(spark, data_dir).agents, year, base, growth, years)
+    """``years`` yearly targets per agent ending at ``year``.
+
+    They are appended to the stored target table, unless a check fails.
+    """
+    agents = load_tables(spark, data_dir).agents
+    targets = g.generate_targets(agents, year, base, growth, years)
+    append_checked(open_store(spark, "generate_targets"), targets, SALES_TARGETS, {"agents": agents})
+    return targets
 
 
 def generate_sales(spark: SparkSession, data_dir: str, *, year: int = YEAR, seed: int = SEED) -> DataFrame:
-    """Reproducible sample sales, one candidate per user-name character."""
+    """Reproducible sample sales, one candidate per user-name character.
+
+    They are appended to the stored sales table, as recorded at the time of sale, unless a
+    check fails.
+    """
     t = load_tables(spark, data_dir)
-    return g.generate_sales(t.agents, t.products, year, seed)
+    require_checkpoint_dir(spark)
+    # Checked, stored and returned: generated once.
+    sales = g.generate_sales(t.agents, t.products, year, seed).checkpoint()
+    feed = sales.withColumn("recorded_at", F.col("sale_ts")).select(*AGENT_SALES.columns)
+    append_checked(
+        open_store(spark, "generate_sales"), feed, AGENT_SALES, {"agents": t.agents, "products": t.products}
+    )
+    return sales
 
 
 USERNAME_CHARACTERS_SQL = """

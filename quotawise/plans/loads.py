@@ -28,6 +28,7 @@ from quotawise.schema import (
     SALES_QUARANTINE,
     SALES_TARGETS,
     SPECS,
+    TableSpec,
 )
 from quotawise.session import require_checkpoint_dir, store_root
 from quotawise.sources.store import TableStore, checksum, conform
@@ -83,6 +84,21 @@ def validated_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_load(open_store(spark, "validated_load"), tables)
 
 
+def append_checked(store: TableStore, rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> bool:
+    """Append ``rows`` to a stored table if they break none of its constraints.
+
+    Their keys must also be new to the table, so appending the same rows again is refused.
+    A refused append writes nothing; returns whether the rows were written.
+    """
+    store.ensure(spec)
+    key = list(spec.primary_key)
+    broken = q.audit_table(rows, spec, parents).where("violations > 0").limit(1).count()
+    if broken or rows.join(store.read(spec).select(key), key, "left_semi").limit(1).count():
+        return False
+    store.write(rows, spec, overwrite=False)
+    return True
+
+
 def reset_and_reload(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
     """Drop and create the tables, clear children first, reload parents first, compare.
 

@@ -33,7 +33,7 @@ def test_generated_sales_follow_the_rules(spark, sf_dir):
         | (F.col("quantity") > 23)
         | (F.col("quantity") != F.floor("quantity"))
         | (F.col("unit_price") > F.col("list_price"))
-        | (F.col("unit_price") < F.col("list_price") * D("0.9"))
+        | (F.col("unit_price") < F.round(F.col("list_price") * D("0.9"), 2))
     )
     assert bad.count() == 0
     # Whole milliseconds only.

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from quotawise.plans import generation as gen
 from quotawise.plans import loads as ld
 from quotawise.plans import setup as su
 from quotawise.schema import AGENTS, LOAD_ORDER, PRODUCTS, SALES_QUARANTINE, SALES_TARGETS, SPECS
@@ -114,6 +115,24 @@ def test_validated_load_on_dirty_extracts(spark, sf_dir):
             assert r["rows_written"] == 0
 
 
+def test_generated_rows_are_appended_once_and_only_if_all_pass(spark, scratch, sf_dir):
+    tables = _tiny_tables(spark)
+    store = TableStore(spark, f"{scratch}/append_store", "qw_test_append")
+    parents = {"agents": tables["agents"]}
+    new = tables["sales_targets"]
+    orphan = new.withColumn("agent_id", F.col("agent_id") + 1)
+    assert not ld.append_checked(store, orphan, SALES_TARGETS, parents)
+    assert store.read(SALES_TARGETS).count() == 0
+    assert ld.append_checked(store, new, SALES_TARGETS, parents)
+    assert not ld.append_checked(store, new, SALES_TARGETS, parents)
+    assert store.read(SALES_TARGETS).count() == 2
+    # The jobs return the same rows whether they are stored now or were before.
+    for job, spec in ((gen.generate_targets, SALES_TARGETS), (gen.generate_sales, SPECS["agent_sales"])):
+        first, again = (sorted(map(tuple, job(spark, sf_dir).collect())) for _ in range(2))
+        stored = ld.open_store(spark, job.__name__).read(spec).count()
+        assert first == again and stored == len(first) > 0
+
+
 def test_seed_setup_generates_loadable_tables(spark, sf_dir):
     report = {r["table_name"]: r for r in su.seed_setup(spark, sf_dir).collect()}
     assert set(report) == set(LOAD_ORDER)
