@@ -137,6 +137,28 @@ def check_violations(df: DataFrame, violated: Column) -> DataFrame:
     return df.where(violated)
 
 
+def with_reason(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df`` with ``reason``, the constraint of its own table that a row breaks, else NULL.
+
+    Rows that share a primary key all break it.  Of valid rows with the same folded unique
+    value, the one with the smallest id keeps it.
+    """
+    key = list(spec.primary_key)
+    broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.not_null]
+    broken += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in spec.max_length.items()]
+    repeated = key_violations(df.select(*key), key).select(*key, F.lit("primary_key").alias("_repeated"))
+    out = df.join(repeated, key, "left").select(*df.columns, F.coalesce(*broken, "_repeated").alias("reason"))
+    for c in spec.folded_unique:
+        first = (
+            out.where("reason IS NULL").groupBy(fold(F.col(c)).alias("_value")).agg(F.min(spec.id_column).alias("_first"))
+        )
+        later = F.when(F.col(spec.id_column) != F.col("_first"), F.lit(f"unique:{c}"))
+        out = out.join(first, fold(F.col(c)) == F.col("_value"), "left").select(
+            *df.columns, F.coalesce("reason", later).alias("reason")
+        )
+    return out
+
+
 def _report(table: str, counts: list[tuple[str, Column]], df: DataFrame) -> DataFrame:
     """One global aggregate (one row, also for an empty table) unpivoted to rows."""
     agg = df.agg(*[expr.cast("long").alias(f"c{i}") for i, (_, expr) in enumerate(counts)])

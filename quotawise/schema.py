@@ -141,6 +141,15 @@ SALES_QUARANTINE = TableSpec(
     schema=T.StructType(AGENT_SALES.schema.fields + [T.StructField("reason", T.StringType(), True)]),
 )
 
+# Source rows that a setup leaves out, with the constraint they break.
+SET_ASIDE = {
+    s.name: TableSpec(
+        name=f"{s.name}_set_aside",
+        schema=T.StructType(s.schema.fields + [T.StructField("reason", T.StringType(), True)]),
+    )
+    for s in (AGENTS, PRODUCTS)
+}
+
 SALES_CLEAN = TableSpec(name="sales_clean", schema=AGENT_SALES.schema, primary_key=AGENT_SALES.primary_key)
 
 DASHBOARD = TableSpec(

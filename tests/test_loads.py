@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quotawise.plans import generation as gen
 from quotawise.plans import loads as ld
 from quotawise.plans import setup as su
-from quotawise.schema import AGENTS, LOAD_ORDER, PRODUCTS, SALES_QUARANTINE, SALES_TARGETS, SPECS
+from quotawise.schema import AGENTS, LOAD_ORDER, PRODUCTS, SALES_QUARANTINE, SALES_TARGETS, SET_ASIDE, SPECS
 from quotawise.sources.store import TableStore
+from quotawise.sources.tables import load_tables
 from tests.support import assert_same_rows, columns_of
 
 
@@ -133,14 +134,18 @@ def test_generated_rows_are_appended_once_and_only_if_all_pass(spark, scratch, s
         assert first == again and stored == len(first) > 0
 
 
-def test_seed_setup_generates_loadable_tables(spark, sf_dir):
+def test_seed_setup_loads_or_sets_aside_every_row(spark, sf_dir):
     report = {r["table_name"]: r for r in su.seed_setup(spark, sf_dir).collect()}
     assert set(report) == set(LOAD_ORDER)
-    for r in report.values():
-        assert r["written"] == (r["violations"] == 0)
-    # Generated targets reference only seeded agents and are all on 1 January.
-    assert report["sales_targets"]["written"]
-    assert spark.sql(f"SELECT count(*) FROM {su.SEED_VIEW}").first()[0] >= 0
+    assert all(r["written"] and r["violations"] == 0 and r["rows_written"] > 0 for r in report.values())
+    source = load_tables(spark, sf_dir)
+    store = ld.open_store(spark, "seed_setup")
+    for name, spec in SET_ASIDE.items():
+        aside = store.read(spec)
+        assert aside.where("reason IS NULL").count() == 0 < aside.count()
+        assert report[name]["rows_written"] + aside.count() == getattr(source, name).count()
+    # Three yearly targets make three periods per loaded agent.
+    assert spark.table(su.SEED_VIEW).count() == 3 * report["agents"]["rows_written"]
 
 
 def test_refresh_dashboard_equals_full_recompute(spark, scratch):
