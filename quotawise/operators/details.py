@@ -1,12 +1,12 @@
 """Per-agent sales detail: numbered lines, text blocks and HTML statements.
 
 Line numbers run per agent, newest sale first.  A plain ``row_number`` window
-would put the busiest agent's whole history into one task, so full
-numbering uses the skew-safe ``number_rows``.  Text blocks and statements
-only show the newest ``max_lines`` lines of each agent: that is a per-agent
-top-k, which Spark evaluates with a partial group limit before the shuffle
-(each map task forwards at most k rows per agent), so a hot agent never
-moves more than k rows per task.
+would put the busiest agent's whole history into one task, so lines are
+numbered within each day of an agent and start after the agent's lines of
+later days.  Text blocks only show the newest ``max_lines`` lines of each
+agent: that is a per-agent top-k, which Spark evaluates with a partial group
+limit before the shuffle (each map task forwards at most k rows per agent), so
+a hot agent never moves more than k rows per task.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawise.functions.text import fixed_or_empty, html_escape, iso_date_text
-from quotawise.operators.numbering import number_rows
 
 DETAIL_COLUMNS = ("agent_id", "line_no", "user_name", "sale_ts", "product_name", "quantity", "unit_price")
 
+# Day number of sales without a time: before every real day, so they come last.
+NO_DAY = -(2**31)
+
 
 def detail_order() -> list[Column]:
     """Newest sale first, NULL times last; ties by product, quantity, price."""
@@ -39,9 +41,22 @@ def detail_lines(agents: DataFrame, products: DataFrame, sales: DataFrame) -> Da
 
 def sales_details(agents: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Every line of every agent, numbered per agent from 1 (newest first)."""
-    lines = detail_lines(agents, products, sales)
-    numbered = number_rows(lines, detail_order(), ["agent_id"], name="line_no")
-    return numbered.select(*DETAIL_COLUMNS)
+    day = F.coalesce(F.unix_date(F.to_date("sale_ts")), F.lit(NO_DAY))
+    lines = detail_lines(agents, products, sales).withColumn("day", day)
+    later_days = (
+        Window.partitionBy("agent_id")
+        .orderBy(F.col("day").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # One row per agent and day: small next to the lines, also for the busiest agent.
+    offsets = (
+        lines.groupBy("agent_id", "day")
+        .agg(F.count("*").alias("day_lines"))
+        .select("agent_id", "day", F.coalesce(F.sum("day_lines").over(later_days), F.lit(0)).alias("before"))
+    )
+    within_day = Window.partitionBy("agent_id", "day").orderBy(*detail_order())
+    numbered = lines.withColumn("in_day", F.row_number().over(within_day)).join(offsets, ["agent_id", "day"])
+    return numbered.withColumn("line_no", F.col("before") + F.col("in_day")).select(*DETAIL_COLUMNS)
 
 
 def newest_lines(lines: DataFrame, max_lines: int) -> DataFrame:

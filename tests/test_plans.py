@@ -1,5 +1,7 @@
 """Physical plans and skew behaviour of the operators."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -34,8 +36,6 @@ def test_no_cartesian_nested_loop_or_python(spark, sf_dir, job):
 
 
 def test_dashboard_scan_prunes_columns_and_pre_aggregates(spark, sf_dir):
-    import re
-
     df = dashboard.kpi_dashboard(spark, sf_dir)
     # The sales feed is summed per agent and day with a partial aggregate before any shuffle.
     assert "partial_sum" in _plan(df)
@@ -57,6 +57,13 @@ def test_top_k_lines_use_group_limit(spark, sf_dir):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("job", [details.sales_details, details.details_for_user])
+def test_detail_lines_are_numbered_per_day_without_a_checkpoint(spark, sf_dir, job):
+    plan = _plan(job(spark, sf_dir))
+    assert "ExistingRDD" not in plan
+    assert re.search(r"row_number\(\) windowspecdefinition\(agent_id#\d+L?, day#\d+", plan)
+
+
 def test_numbering_matches_row_number_with_a_hot_group(spark):
     base = spark.range(0, 20000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97).alias("g"),
@@ -132,8 +139,6 @@ def test_ingest_plan_has_no_python(spark, sf_dir):
 
 
 def test_current_figures_cut_the_feed_in_the_scan(spark, sf_dir):
-    import re
-
     df = dashboard.current_metrics(spark, sf_dir)
     text = df._jdf.queryExecution().simpleString()
     scan = re.search(r"agent_sales\.parquet\].*?PushedFilters: \[([^\]]*)\]", text)
