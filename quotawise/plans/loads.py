@@ -24,6 +24,7 @@ from quotawise.operators import quality as q
 from quotawise.schema import (
     DASHBOARD,
     LOAD_ORDER,
+    SALES_CHECKED,
     SALES_CLEAN,
     SALES_QUARANTINE,
     SALES_TARGETS,
@@ -135,8 +136,15 @@ def reset_and_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_ingest(store: TableStore, sales: DataFrame, agents: DataFrame, products: DataFrame) -> DataFrame:
-    """Write accepted sales to the clean table and rejects to the quarantine."""
-    accepted, rejected = ing.ingest_sales(sales, agents, products)
+    """Write accepted sales to the clean table and rejects to the quarantine.
+
+    The checked rows are stored first: both tables come from them, so the feed
+    goes through its joins once, and keys are resolved on evenly sized files
+    instead of the partitions of a join by product.
+    """
+    store.ensure(SALES_CHECKED)
+    store.write(ing.row_rejections(sales, agents, products), SALES_CHECKED, overwrite=True)
+    accepted, rejected = ing.resolve_checked(store.read(SALES_CHECKED))
     for spec in (SALES_CLEAN, SALES_QUARANTINE):
         store.ensure(spec)
     store.write(accepted, SALES_CLEAN, overwrite=True)

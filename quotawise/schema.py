@@ -141,6 +141,9 @@ SALES_QUARANTINE = TableSpec(
     schema=T.StructType(AGENT_SALES.schema.fields + [T.StructField("reason", T.StringType(), True)]),
 )
 
+# Every row of the feed with the row rule it breaks, if any.
+SALES_CHECKED = TableSpec(name="sales_checked", schema=SALES_QUARANTINE.schema)
+
 # Source rows that a setup leaves out, with the constraint they break.
 SET_ASIDE = {
     s.name: TableSpec(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotawise.plans import generation as gen
 from quotawise.plans import loads as ld
 from quotawise.plans import setup as su
-from quotawise.schema import AGENTS, LOAD_ORDER, PRODUCTS, SALES_QUARANTINE, SALES_TARGETS, SET_ASIDE, SPECS
+from quotawise.schema import AGENTS, LOAD_ORDER, PRODUCTS, SALES_CHECKED, SALES_QUARANTINE, SALES_TARGETS, SET_ASIDE, SPECS
 from quotawise.sources.store import TableStore
 from quotawise.sources.tables import load_tables
 from tests.support import assert_same_rows, columns_of
@@ -49,6 +49,7 @@ def test_sales_ingest_accounts_for_every_row(spark, odd_dir):
     accepted = ld.sales_ingest_job(spark, odd_dir)
     quarantined = ld.open_store(spark, "sales_ingest").read(SALES_QUARANTINE)
     n_in = raw.count()
+    assert ld.open_store(spark, "sales_ingest").read(SALES_CHECKED).count() == n_in
     n_ok = accepted.count()
     n_bad = quarantined.count()
     # Rows that were collapsed into an accepted sale: the valid rows not rejected.
