@@ -30,16 +30,27 @@ NOT_TEXT = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
 ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NOT_TEXT_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-# Words that begin or end the class or id of parts around the text.
+# Words that begin or end the class or id of parts around the text; the whole name has to
+# consist of these words and those of _PARTS, so that topics in names don't count.
 MARKS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notification "
     "popup promo promoted promotion related replies share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+_PARTS = frozenset(
+    "area articles bar block bottom box btn button buttons container content count div form google gpt group icons "
+    "inner items layer links list main mobile outer overlay page pane panel placeholder post posts primary region "
+    "respond row secondary section site slot stories thread title top unit wp wrap wrapper x".split()
+)
+# Inside an article, classes of these words mark boxes of its own text.
+_OWN_BOXES = frozenset("disclaimer header masthead notice notification".split())
+# Inside an article, ids are mostly made from its headings; these are not.
+_PART_IDS = frozenset("ad ads advert adverts advertisement comments disqus sidebar".split())
 # Names that only describe the layout, and headers that carry an article's own title.
 _LAYOUT = frozenset("has with without no article content entry post story title".split())
 # Closed by the next element of the same kind.
@@ -49,6 +60,18 @@ SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2)
 GAP = 3
 
 
+def _words(name: str) -> list[str]:
+    return [w for w in re.split(r"[^a-z]+", name) if w]
+
+
+def _names_part(name: str) -> bool:
+    """Whether a class or id is the name of a part around the text."""
+    words = _words(name)
+    if not words or words[0] in _LAYOUT or words[0] not in MARKS and words[-1] not in MARKS:
+        return False
+    return all(w in MARKS or w in _PARTS for w in words)
+
+
 def _marked(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     """Whether an element says of itself that it isn't part of the text."""
     if tag in NOT_TEXT or tag == "header" and not in_article:
@@ -57,13 +80,16 @@ def _marked(tag: str, attributes: dict[str, str | None], in_article: bool) -> bo
         return True
     if re.search(r"display\s*:\s*none", attributes.get("style") or "", re.I):
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
-        words = [w for w in re.split(r"[^a-z]+", name) if w]
-        if words and words[0] not in _LAYOUT and (words[0] in MARKS or words[-1] in MARKS):
+    for name in (attributes.get("class") or "").lower().split():
+        # Inline comments are those of program code.
+        if _names_part(name) and not (in_article and (name in _OWN_BOXES or name == "comment" and tag not in BLOCKS)):
             return True
-    return False
+    name = (attributes.get("id") or "").lower()
+    if in_article and (tag in HEADINGS or _PART_IDS.isdisjoint(_words(name))):
+        return False
+    return _names_part(name)
 
 
 class _Lines(HTMLParser):

@@ -222,6 +222,19 @@ def test_main_text_of_a_page():
     assert [pages.main_text(x) for x in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_topics_in_names_keep_the_text():
+    # An invented article whose classes and ids are made from its topics.
+    page = """<body><article class="post category-cookies tag-newsletter"><h1>Cookies</h1><p>Some text about baking.</p>
+    <section id="related-work"><h2 id="creating-a-widget">Widgets</h2><p>More text.</p></section>
+    <section id="navigation"><h2 id="comments">Comments</h2><pre><span class="comment"># code</span></pre></section>
+    <div class="notice">Mind the oven.</div><div class="ad-slot">Buy</div><div class="related-posts">Read on</div>
+    <div id="comments" class="comments-area">Nice</div></article></body>"""
+    want = "Cookies\nSome text about baking.\nWidgets\nMore text.\nComments\n# code\nMind the oven."
+    assert pages.main_text(page) == want
+    divs = '<div class="post tag-newsletter"><h1>Letters</h1><p>Some text.</p></div><div class="site-footer">Us</div>'
+    assert pages.main_text(divs) == "Letters\nSome text."
+
+
 def test_top_k_matches_a_full_sort(spark):
     pick = np.random.default_rng(5)
     rows = [(i, [int(x) for x in pick.integers(-3, 4, 5)]) for i in range(300)]
