@@ -3,8 +3,9 @@
 A page is read as a stream of parser events and cut into lines at block-level tags.  Each
 line gets its ratio of text to tags; the ratios are smoothed with a Gaussian, and lines
 above a threshold form the content regions.  An article element that holds such a region is
-taken whole, so its short lines stay.  Parts marked as menus, forms, adverts,
-comments and the like never count.
+taken whole, so its short lines stay.  On pages without one, the smallest block that holds
+all regions and paragraphs is taken, but for its menus.  Parts marked as menus, forms,
+adverts, comments and the like never count.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ NOT_TEXT = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
 )
 ARTICLES = frozenset(("article", "main"))
+# Elements that can hold a whole text; others, such as lists and quotes, are parts of one.
+REGIONS = frozenset("article body center div fieldset form main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NOT_TEXT_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
@@ -57,7 +60,8 @@ _LAYOUT = frozenset("has with without no article content entry post story title"
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2)
-GAP = 3
+# Characters outside links from which a line is a paragraph, however long others are.
+PARAGRAPH = 80
 
 
 def _words(name: str) -> list[str]:
@@ -93,24 +97,25 @@ def _marked(tag: str, attributes: dict[str, str | None], in_article: bool) -> bo
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, characters in links, article number or 0, heading)."""
+    """Collects lines as (text, tags, characters in links, article number or 0, heading, block)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, left out, article
-        self.lines: list[tuple[str, int, int, int, bool]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # element, left out, article, block
+        self.lines: list[tuple[str, int, int, int, bool, int]] = []
+        self.parents = [0]  # of each block; the page is block 0
         self.text: list[str] = []
         self.tags = self.linked = self.links = self.articles = 0
         self.heading = False
 
     @property
-    def _state(self) -> tuple[str, bool, int]:
-        return self.open[-1] if self.open else ("", False, 0)
+    def _state(self) -> tuple[str, bool, int, int]:
+        return self.open[-1] if self.open else ("", False, 0, 0)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, max(1, self.tags), self.linked, self._state[2], self.heading))
+            self.lines.append((text, max(1, self.tags), self.linked, self._state[2], self.heading, self._state[3]))
         self.text, self.tags, self.linked, self.heading = [], 0, 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,13 +131,16 @@ class _Lines(HTMLParser):
             self.links += 1
         if tag in _SELF_CLOSING and self._state[0] == tag:
             self.open.pop()
-        _, out, article = self._state
+        _, out, article, block = self._state
         if tag in BLOCKS or tag in NOT_TEXT or attrs:
             out = out or _marked(tag, dict(attrs), article > 0)
             if tag in ARTICLES and not out and not article:
                 self.articles += 1
                 article = self.articles
-            self.open.append((tag, out, article))
+            if tag in REGIONS:
+                self.parents.append(block)
+                block = len(self.parents) - 1
+            self.open.append((tag, out, article, block))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void elements close themselves in HTML.
@@ -158,6 +166,22 @@ class _Lines(HTMLParser):
                 self.linked += len(data)
 
 
+def _blocks_inside(parents: list[int], blocks: set[int]) -> list[bool]:
+    """For each block, whether it lies in the smallest one that holds all of ``blocks``."""
+    around, *others = blocks
+    for block in others:
+        # Blocks are numbered from the outside in.
+        while around != block:
+            if around > block:
+                around = parents[around]
+            else:
+                block = parents[block]
+    inside = [around == 0]
+    for block in range(1, len(parents)):
+        inside.append(block == around or inside[parents[block]])
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The text lines of a page's content, joined by line feeds; empty without any."""
     parser = _Lines()
@@ -167,7 +191,7 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = np.array([max(0, len(text) - linked) / tags for text, tags, linked, _, _ in lines])
+    ratios = np.array([max(0, len(text) - linked) / tags for text, tags, linked, *_ in lines])
     padded = np.convolve(ratios, SMOOTHING)[2:-2] if len(ratios) > 1 else ratios
     weights = np.convolve(np.ones(len(ratios)), SMOOTHING)[2:-2] if len(ratios) > 1 else 1.0
     smooth = padded / weights
@@ -175,17 +199,18 @@ def main_text(html: str | None) -> str:
     articles = {line[3] for line, own in zip(lines, chosen) if own and line[3]}
     if articles:
         return "\n".join(line[0] for line in lines if line[3] in articles)
-    # Without an article element: regions, the short lines between them and a title above.
-    menu = np.array([2 * linked > len(text) for text, _, linked, _, _ in lines])
-    chosen &= ~menu
-    places = np.flatnonzero(chosen)
-    for a, b in zip(places, places[1:]):
-        if b - a <= GAP + 1:
-            chosen[a:b] |= ~menu[a:b]
-    for i in places:
-        if i and lines[i - 1][4]:
-            chosen[i - 1] = True
-    return "\n".join(line[0] for line, own in zip(lines, chosen) if own)
+    # Without an article element: the smallest block around the text, and a title above it.
+    own = np.array([len(text) - linked for text, _, linked, *_ in lines])
+    menu = np.array([2 * linked > len(text) for text, _, linked, *_ in lines])
+    places = np.flatnonzero((chosen | (own >= PARAGRAPH)) & ~menu)
+    if not len(places):
+        return ""
+    inside = _blocks_inside(parser.parents, {lines[i][5] for i in places})
+    kept = np.array([inside[line[5]] for line in lines]) & ~menu
+    first = int(kept.argmax())
+    if first and lines[first - 1][4]:
+        kept[first - 1] = True
+    return "\n".join(line[0] for line, own in zip(lines, kept) if own)
 
 
 def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -235,6 +235,19 @@ def test_topics_in_names_keep_the_text():
     assert pages.main_text(divs) == "Letters\nSome text."
 
 
+def test_long_paragraphs_do_not_hide_the_others():
+    # Invented pages built from div elements, with one paragraph far longer than the rest.
+    long, short = "long " * 400, [f"{i} " + "short " * 16 for i in range(12)]
+    want = "\n".join(" ".join(x.split()) for x in ["Title", long, *short, "End."])
+    around = '<body><div><a href="/">Home</a></div><div>Welcome</div>{}<div>Printed on paper</div></body>'
+    for start, end in (("", ""), ("<div>", "</div>"), ("<div><div>", "</div></div>")):
+        rest = "".join(f"{start}<p>{x}</p>{end}" for x in short)
+        text = f"<div>{start}<h1>Title</h1><p>{long}</p>{end}{rest}<p>End.</p></div>"
+        assert pages.main_text(around.format(text)) == want
+    quote = f"<div><p>a</p><p>b</p><p>c</p><p>d</p><blockquote>{long}</blockquote><p>e</p><p>f</p><p>g</p><p>h</p></div>"
+    assert pages.main_text(around.format(quote)).replace("\n", "") == "abcd" + long.strip() + "efgh"
+
+
 def test_top_k_matches_a_full_sort(spark):
     pick = np.random.default_rng(5)
     rows = [(i, [int(x) for x in pick.integers(-3, 4, 5)]) for i in range(300)]
