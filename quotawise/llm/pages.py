@@ -4,8 +4,8 @@ A page is read as a stream of parser events and cut into lines at block-level ta
 line gets its ratio of text to tags; the ratios are smoothed with a Gaussian, and lines
 above a threshold form the content regions.  An article element that holds such a region is
 taken whole, so its short lines stay.  On pages without one, the smallest block that holds
-all regions and paragraphs is taken, but for its menus.  Parts marked as menus, forms,
-adverts, comments and the like never count.
+all regions and paragraphs is taken, but for its menus.  Parts marked as menus, adverts,
+comments and the like never count, nor do forms, except for those around a page's text.
 """
 
 from __future__ import annotations
@@ -28,14 +28,16 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold the page's text.
 NOT_TEXT = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button dialog footer head iframe menu nav noscript object script select style svg template textarea".split()
 )
 ARTICLES = frozenset(("article", "main"))
 # Elements that can hold a whole text; others, such as lists and quotes, are parts of one.
 REGIONS = frozenset("article body center div fieldset form main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTROLS = frozenset("button input select textarea".split())
+LABELS = frozenset(("label", "legend"))
 NOT_TEXT_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 # Words that begin or end the class or id of parts around the text; the whole name has to
 # consist of these words and those of _PARTS, so that topics in names don't count.
@@ -96,33 +98,63 @@ def _marked(tag: str, attributes: dict[str, str | None], in_article: bool) -> bo
     return _names_part(name)
 
 
+class _Form:
+    """What a form holds besides its controls and labels."""
+
+    def __init__(self, whole_page: bool) -> None:
+        self.whole_page = whole_page  # nothing but the body is around it
+        self.article = self.heading = False
+        self.paragraphs = self.long = 0
+
+    def holds_text(self) -> bool:
+        if self.article or self.heading and self.paragraphs > 1:
+            return True
+        return self.whole_page and (self.heading and self.paragraphs > 0 or self.long > 0)
+
+
 class _Lines(HTMLParser):
     """Collects lines as (text, tags, characters in links, article number or 0, heading, block)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int]] = []  # element, left out, article, block
+        # Element, left out, article, block, form.
+        self.open: list[tuple[str, bool, int, int, _Form | None]] = []
         self.lines: list[tuple[str, int, int, int, bool, int]] = []
+        self.forms: list[_Form | None] = []  # of each line
         self.parents = [0]  # of each block; the page is block 0
         self.text: list[str] = []
         self.tags = self.linked = self.links = self.articles = 0
-        self.heading = False
+        self.heading = self.control = False
 
     @property
-    def _state(self) -> tuple[str, bool, int, int]:
-        return self.open[-1] if self.open else ("", False, 0, 0)
+    def _state(self) -> tuple[str, bool, int, int, _Form | None]:
+        return self.open[-1] if self.open else ("", False, 0, 0, None)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, max(1, self.tags), self.linked, self._state[2], self.heading, self._state[3]))
-        self.text, self.tags, self.linked, self.heading = [], 0, 0, False
+            tag, _, article, block, form = self._state
+            self.lines.append((text, max(1, self.tags), self.linked, article, self.heading, block))
+            self.forms.append(form)
+            if form and tag in HEADINGS:
+                form.heading = True
+            elif form and not self.control:
+                long = len(text) - self.linked >= PARAGRAPH
+                form.long += long
+                form.paragraphs += long or tag == "p"
+        self.text, self.tags, self.linked, self.heading, self.control = [], 0, 0, False, False
+
+    def lines_of_text(self) -> list[tuple[str, int, int, int, bool, int]]:
+        """The lines without those of forms that are only there to be filled in."""
+        return [line for line, form in zip(self.lines, self.forms) if not form or form.holds_text()]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
             self.heading = tag in ("h1", "h2", "h3")
         self.tags += 1
+        if tag in CONTROLS and ("type", "hidden") not in attrs:
+            self.control = True
         if tag in VOID:
             if tag == "br":
                 self.text.append(" ")
@@ -131,16 +163,22 @@ class _Lines(HTMLParser):
             self.links += 1
         if tag in _SELF_CLOSING and self._state[0] == tag:
             self.open.pop()
-        _, out, article, block = self._state
-        if tag in BLOCKS or tag in NOT_TEXT or attrs:
-            out = out or _marked(tag, dict(attrs), article > 0)
+        _, out, article, block, form = self._state
+        if tag in BLOCKS or tag in NOT_TEXT or attrs or form and tag in LABELS:
+            out = out or form is not None and tag in LABELS or _marked(tag, dict(attrs), article > 0)
+            if tag == "form" or ("role", "form") in attrs:
+                form = _Form(all(x[0] in ("html", "body") for x in self.open))
+            if tag in ARTICLES and not out:
+                for around in self.open:
+                    if around[4]:
+                        around[4].article = True
             if tag in ARTICLES and not out and not article:
                 self.articles += 1
                 article = self.articles
             if tag in REGIONS:
                 self.parents.append(block)
                 block = len(self.parents) - 1
-            self.open.append((tag, out, article, block))
+            self.open.append((tag, out, article, block, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void elements close themselves in HTML.
@@ -188,7 +226,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines_of_text()
     if not lines:
         return ""
     ratios = np.array([max(0, len(text) - linked) / tags for text, tags, linked, *_ in lines])

@@ -248,6 +248,18 @@ def test_long_paragraphs_do_not_hide_the_others():
     assert pages.main_text(around.format(quote)).replace("\n", "") == "abcd" + long.strip() + "efgh"
 
 
+def test_forms_around_the_text():
+    # Invented pages inside one form, as some web frameworks write them, and forms to fill in.
+    fields = '<div><input type="hidden" name="state"></div><label>Search</label><input><button>Go</button>'
+    text = "<h1>Title</h1><p>A first paragraph.</p><p>A second one.</p>"
+    want = "Title\nA first paragraph.\nA second one."
+    for whole in (f"<article>{text}</article>", f"<main>{text}</main>", f"<div>{text}</div>", text):
+        assert pages.main_text(f'<body><form id="form1">{fields}{whole}</form></body>') == want
+    letter = "<form><h3>News by mail</h3><p>Leave your address.</p><p>Name <input></p><p>Mail <input></p></form>"
+    assert pages.main_text(f"<body><article>{text}{letter}</article></body>") == want
+    assert pages.main_text(f"<body><div>{text}</div><form>Name <input></form></body>") == want
+
+
 def test_top_k_matches_a_full_sort(spark):
     pick = np.random.default_rng(5)
     rows = [(i, [int(x) for x in pick.integers(-3, 4, 5)]) for i in range(300)]
