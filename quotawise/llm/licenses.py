@@ -4,7 +4,9 @@ Every pair of neighbouring words of a text is joined to its places in the licens
 templates.  A pair at word ``i`` that stands at word ``j`` of a template votes for the
 diagonal ``i - j``; a diagonal on which all pairs of a template agree holds the
 template word for word, and neighbouring diagonals of long notices are merged, which
-bridges inserted or missing words.
+bridges inserted or missing words.  Each merged span is then verified: it counts by the
+different places of the template that it holds, and a name that is only part of a longer
+one ("cc by" in "cc by nc") doesn't count.
 """
 
 from __future__ import annotations
@@ -71,7 +73,8 @@ def template_pairs(spark: SparkSession, phrases=PHRASES, notices=NOTICES) -> Dat
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases=PHRASES, notices=NOTICES) -> DataFrame:
     """One row per row of ``docs``: word count, base phrase places, labels and a score.
 
-    ``score`` is the largest share of a template found in the text, 0 without any.
+    ``score`` is the largest share of a template found in the text, 0 without any.  Base
+    phrases count inside longer notices too.
     Null and empty texts have no words and no labels; repeated rows each get their own
     result; columns other than the key and the text are left out.
     """
@@ -99,21 +102,31 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
         pairs.withColumn("found_hash", F.xxhash64("found"))
         .join(templates, (F.col("found_hash") == F.col("hash")) & (F.col("found") == F.col("pair")), "left")
         .where("template IS NOT NULL OR i = 0")
-        .groupBy("row", "doc", "n_words", "template", "label", "is_base", "n_template", (F.col("i") - F.col("at")).alias("diagonal"))
-        .agg(F.count("at").alias("votes"))
+        .withColumn("diagonal", F.col("i") - F.col("at"))
     )
     near = Window.partitionBy("row", "template").orderBy("diagonal")
-    runs = near.rowsBetween(Window.unboundedPreceding, 0)
     long = F.col("n_template") >= _LONG
-    merged = (
+    spans = (
         votes.withColumn("gap", F.col("diagonal") - F.lag("diagonal").over(near))
-        .withColumn("run", F.sum(F.when(long & (F.col("gap") <= _SLACK), 0).otherwise(1)).over(runs))
+        .withColumn("new", F.when(F.col("gap") <= F.when(long, _SLACK).otherwise(0), 0).otherwise(1))
+        .withColumn("run", F.sum("new").over(near.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("row", "doc", "n_words", "template", "label", "is_base", "n_template", "run")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").cast("long").alias("start"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / (F.col("n_template") - 1)))
+        .agg(
+            # A pair that the text repeats is still one place of the template.
+            (F.size(F.collect_set("at")) / (F.col("n_template") - 1)).alias("share"),
+            F.min("diagonal").cast("long").alias("start"),
+            F.min("i").alias("begin"),
+            (F.max("i") + 2).alias("end"),
+        )
     )
     whole = F.when(long, F.col("share") >= _LEAST_SHARE).otherwise(F.col("share") == 1.0)
-    hit = F.col("template").isNotNull() & whole
+    found = spans.withColumn("hit", F.col("template").isNotNull() & whole).where("hit OR begin = 0")
+    # Ends of the longer spans around each one, of those that hold a template word for word.
+    exact = F.when(F.col("hit") & (F.col("share") == 1.0) & (F.col("end") - F.col("begin") == F.col("n_template")), F.col("end"))
+    before = Window.partitionBy("row").orderBy("begin").rangeBetween(Window.unboundedPreceding, -1)
+    inside = (F.max(exact).over(before) >= F.col("end")) | (F.max(exact).over(Window.partitionBy("row", "begin")) > F.col("end"))
+    merged = found.withColumn("inside", F.coalesce(inside, F.lit(False)))
+    hit = F.col("hit") & (F.col("is_base") | ~F.col("inside"))
     base = hit & F.col("is_base")
 
     def names(condition: Column) -> Column:

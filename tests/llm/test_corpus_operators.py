@@ -99,6 +99,21 @@ def test_license_places_and_long_notices(docs, spark):
     assert licenses.scan_licenses(one).first().labels == "mit"
 
 
+def test_license_spans_are_verified(spark):
+    texts = {
+        "Licensed CC BY-NC 4.0": "cc-by-nc",
+        "cc by-sa, CC-BY": "cc-by,cc-by-sa",
+        "the license " * 8: "",
+        "the license " * 8 + licenses.NOTICES[6][1]: "apache",
+        licenses.NOTICES[7][1]: "gpl",
+        licenses.NOTICES[5][1].replace("granted", "granted, BSD license,"): "bsd,mit",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _by_id(licenses.scan_licenses(df))
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+    assert (got[4].n_base, got[4].base_labels) == (1, "gpl")
+
+
 def test_simhash_groups_match_all_pairs(docs):
     got = _by_id(simhash.simhash_groups(docs))
     prints = {}
