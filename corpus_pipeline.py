@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quotawise.llm import packing, passages, quality, simhash, tokens
 from quotawise.llm.storage import written
 
-# Bytes from which a shared passage is boilerplate: about 50 short words.
+# A shared passage is boilerplate from so many bytes on, or from so many words if they are short.
 PASSAGE_BYTES = 256
+PASSAGE_WORDS = 51
 SEQUENCE_TOKENS = 2048
 
 
@@ -43,7 +44,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages that occur more than once out of the texts; all documents stay."""
-    cut = passages.cut_repeats(docs, PASSAGE_BYTES)
+    cut = passages.cut_repeats(docs, PASSAGE_BYTES, words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -210,13 +210,45 @@ def _merge(low: pd.Series, end: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
+def _word_windows(words: int, length: int):
+    """Windows of so many whole words that are shorter than ``length`` bytes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row, text in zip(batch["row"], batch["text"]):
+                data = text.encode("utf-8", "replace")
+                codes = np.frombuffer(data, dtype=np.uint8)
+                inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
+                edges = np.flatnonzero(inside[1:] != inside[:-1])
+                low, end = edges[::2], edges[1::2][words - 1 :]
+                low = low[: len(end)]
+                short = end - low < length
+                low, end = low[short], end[short]
+                if len(low):
+                    found = [data[a:b] for a, b in zip(low.tolist(), end.tolist())]
+                    yield pd.DataFrame({"row": row, "low": low.astype("int32"), "end": end.astype("int32"), "bytes": found})
+
+    return run
+
+
+def _repeated_words(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """Repeated windows of ``words`` words that are too short for the sort, as its runs."""
+    windows = texts.where(F.octet_length("text") >= 2 * words - 1).mapInPandas(
+        _word_windows(words, length), "row long, low int, end int, bytes binary"
+    )
+    windows = written(windows, "words")
+    several = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
+    return windows.join(several, "bytes").select("row", "low", (F.col("end") - length).alias("high"))
+
+
+def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int | None = None) -> DataFrame:
     """``docs`` with ``spans``: the UTF-8 byte ranges covered by repeated windows.
 
     A window is any ``length`` bytes inside one text; it repeats if the same bytes start
     anywhere else, in the same text or another, overlaps included.  ``spans`` is in
     ascending order, without overlaps, and empty where nothing repeats: for null, empty and
-    short texts too.  Repeated rows repeat each other.
+    short texts too.  Repeated rows repeat each other.  With ``words``, so many whole words
+    are a window too if they are shorter than ``length``.
     """
     if length < 64:
         raise ValueError("length must be at least 64 bytes")
@@ -239,11 +271,12 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text") -> DataFram
     open_ = rest.select("row", "at", "low", "high").distinct()
     narrow = open_.join(snippets.select("row", "at", "inside", "base", "bytes").dropDuplicates(["row", "at"]), ["row", "at"])
     last, _ = _sorted_groups(narrow.mapInPandas(_next_pass(length, 1), _ITEM))
+    runs = spans.union(more).union(last)
+    if words:
+        runs = runs.union(_repeated_words(texts, words, length))
     merged = F.pandas_udf(_merge, "array<struct<start:int,end:int>>")
     found = (
-        spans.union(more)
-        .union(last)
-        .groupBy("row")
+        runs.groupBy("row")
         .agg(F.collect_list("low").alias("low"), F.collect_list(F.col("high") + length).alias("end"))
         .select(F.col("row").alias("_row"), merged("low", "end").alias("spans"))
     )
@@ -268,8 +301,8 @@ def without_spans(text: Column, spans: Column) -> Column:
     )
 
 
-def cut_repeats(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
-    """``docs`` with every repeated window of ``length`` bytes taken out of its text.
+def cut_repeats(docs: DataFrame, length: int, text: str = "text", words: int | None = None) -> DataFrame:
+    """``docs`` with every repeated window of ``length`` bytes, or of ``words``, taken out of its text.
 
     All occurrences go, the first one too.  A character that a cut would split is dropped
     whole.  Texts without repeats, null ones included, stay as they are.
@@ -287,7 +320,7 @@ def cut_repeats(docs: DataFrame, length: int, text: str = "text") -> DataFrame:
 
     # The other columns travel together, whatever their names are.
     whole = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("body"))
-    found = repeated_spans(whole, length, "body")
+    found = repeated_spans(whole, length, "body", words)
     changed = F.pandas_udf(cut, "string")(F.when(F.size("spans") > 0, F.col("body")).otherwise(""), "spans")
     new = F.when(F.size("spans") > 0, changed).otherwise(F.col("body"))
     return found.select(*[new.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns])

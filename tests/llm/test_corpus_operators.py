@@ -168,6 +168,14 @@ def test_cut_repeats_keeps_columns_and_other_texts(docs):
     assert got[4].asDict().keys() == set(docs.columns) and got[4].spans is None
 
 
+def test_shared_passages_of_short_words_are_cut(spark):
+    passage = " ".join(f"{i:02d}" for i in range(51))
+    fifty = " ".join(f"x{i:02d}" for i in range(50))
+    rows = [(i, f"{_filler(30 + i, 9)} {passage} {_filler(40 + i, 9)} {fifty} {_filler(50 + i, 9)}") for i in range(2)]
+    got = _by_id(corpus_pipeline.shared_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), ""))
+    assert {i: r.text for i, r in got.items()} == {i: t.replace(passage, "") for i, t in rows}
+
+
 def test_shards_are_gapless_and_move_only_to_the_new_one(spark):
     rows = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     got = sharding.shard_records(rows, [1.0, 1.0, 2.0], grown_by=1.0).collect()
