@@ -12,7 +12,7 @@ def test_jdbc_reads_with_declared_types():
         "quantity DECIMAL(12,2), unit_price DECIMAL(12,2), recorded_at TIMESTAMP_NTZ"
     )
     assert "list_price DECIMAL(12,2)" in jdbc._custom_schema(PRODUCTS)
-    assert jdbc.RANGE_COLUMNS["agent_sales"] == "agent_id"
+    assert jdbc.RANGE_COLUMNS["agent_sales"] == "sale_ts"
 
 
 def test_store_accepts_only_plain_identifiers():
