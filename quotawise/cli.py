@@ -15,7 +15,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotawise.plans import catalog, dashboard, details, generation, loads, people, quality, setup
+from quotawise.plans import (
+    catalog,
+    dashboard,
+    details,
+    generation,
+    loads,
+    people,
+    progress,
+    quality,
+    refresh,
+    setup,
+)
 from quotawise.session import apply_recommended_conf
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -57,6 +68,12 @@ JOBS: dict[str, Job] = {
     "agents_missing_targets": quality.agents_missing_targets,
     "unassigned_sales": quality.unassigned_sales,
     "late_sale_arrivals": quality.late_sale_arrivals,
+    "sign_ins_after_failures": people.sign_ins_after_failures,
+    "target_reached": progress.target_reached,
+    "dashboard_history": progress.dashboard_history,
+    "year_end_forecast": progress.year_end_forecast,
+    "dashboard_refresh": refresh.dashboard_refresh,
+    "load_with_quarantine": refresh.load_with_quarantine,
     "sales_ingest": loads.sales_ingest_job,
     "validated_load": loads.validated_load_job,
     "reset_and_reload": loads.reset_and_reload_job,

@@ -14,7 +14,7 @@ keeps the busiest agent's attempts a plain probe, with no fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawise.functions.text import fold, has_sql_metacharacters
@@ -94,3 +94,65 @@ def suspicious_login_inputs(attempts: DataFrame) -> DataFrame:
         has_sql_metacharacters("secret").alias("in_secret"),
     )
     return flagged.where(F.col("in_name") | F.col("in_secret"))
+
+
+def _name_owners(agents: DataFrame) -> DataFrame:
+    """name_key -> the agent with the smallest id that has this name."""
+    return (
+        agents.where(F.col("user_name").isNotNull())
+        .groupBy(fold("user_name").alias("name_key"))
+        .agg(F.min(F.struct("agent_id", "user_name")).alias("named"))
+    )
+
+
+def sign_ins_after_failures(attempts: DataFrame, agents: DataFrame) -> DataFrame:
+    """Sign-ins that ended a run of failed attempts on the same agent.
+
+    A run is everything after the agent's previous sign-in.  Runs are counted within an
+    agent's days first; the sign-ins of earlier days then give each run its number over the
+    whole time, so a run that spans many days is added up from one row per day, and a
+    busy agent's attempts are never in one task.  Attempts without a time are left out.
+    """
+    typed = attempts.where("user_name IS NOT NULL AND attempted_at IS NOT NULL").select(
+        "attempt_id", "attempted_at", fold("user_name").alias("name_key"), "secret"
+    )
+    owner = F.coalesce("owner", "named")
+    events = (
+        typed.join(_name_owners(agents), "name_key")
+        .join(_credential_keys(agents), ["name_key", "secret"], "left")
+        .select(
+            owner["agent_id"].alias("agent_id"),
+            F.to_date("attempted_at").alias("day"),
+            "attempted_at",
+            F.when(F.col("owner").isNotNull(), F.struct("attempted_at", "attempt_id", owner["user_name"].alias("user_name"))).alias(
+                "sign_in"
+            ),
+            "attempt_id",
+        )
+    )
+    earlier = Window.partitionBy("agent_id", "day").orderBy("attempted_at", "attempt_id")
+    in_day = events.withColumn("run", F.count("sign_in").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    failed = F.when(F.col("sign_in").isNull(), F.col("attempted_at"))
+    parts = in_day.groupBy("agent_id", "day", "run").agg(
+        F.count(failed).alias("failures"), F.min(failed).alias("first_failed_at"), F.max("sign_in").alias("sign_in")
+    )
+    days_before = Window.partitionBy("agent_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = parts.groupBy("agent_id", "day").agg(F.count("sign_in").alias("sign_ins"))
+    offsets = days.select("agent_id", "day", F.coalesce(F.sum("sign_ins").over(days_before), F.lit(0)).alias("before"))
+    runs = (
+        parts.join(offsets, ["agent_id", "day"])
+        .groupBy("agent_id", (F.col("before") + F.col("run")).alias("run"))
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.min("first_failed_at").alias("first_failed_at"),
+            F.max("sign_in").alias("sign_in"),
+        )
+    )
+    return runs.where("sign_in IS NOT NULL AND failures > 0").select(
+        "sign_in.attempt_id",
+        "agent_id",
+        "sign_in.user_name",
+        F.col("sign_in.attempted_at").alias("signed_in_at"),
+        "failures",
+        "first_failed_at",
+    )

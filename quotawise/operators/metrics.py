@@ -83,6 +83,16 @@ def period_sums(daily: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def add_sums(sums: DataFrame) -> DataFrame:
+    """One row per agent and period from the sums of several batches of sales."""
+    wide = T.DecimalType(38, 4)
+    return sums.groupBy("agent_id", "from_date").agg(
+        F.sum("sales").cast(SUM_TYPE).alias("sales"),
+        F.sum("gross").cast(wide).alias("gross"),
+        F.sum("markdown").cast(wide).alias("markdown"),
+    )
+
+
 def discount_percent(markdown: Column, gross: Column) -> Column:
     """``100 * markdown / gross`` as a double; NULL when gross is 0 or NULL."""
     return F.when(

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawise.functions.text import fixed_or_empty, html_escape, iso_date_text
-from quotawise.operators.details import join_in_line_order, line_counts
+from quotawise.operators.details import join_in_line_order
 from quotawise.operators.metrics import display_values
 
 STATEMENT_TEMPLATE = """<section class="statement band-{band}">
@@ -83,17 +83,15 @@ def agent_statements(
     """
     page = F.floor((F.col("line_no") - 1) / page_lines).cast("int") + 1
     rendered = lines.groupBy("agent_id", page.alias("page_no")).agg(
-        join_in_line_order(_row_html()).alias("lines_html")
-    )
-    last = F.greatest(F.ceil(F.col("line_count") / page_lines).cast("int"), F.lit(1))
-    pages = (
-        display_values(metrics, "user_name")
-        .join(line_counts(lines), "agent_id", "left")
-        .withColumn("line_count", F.coalesce("line_count", F.lit(0)))
-        .withColumn("last_page", last)
-        .withColumn("page_no", F.explode(F.sequence(F.lit(1), F.col("last_page"))))
-        .join(rendered, ["agent_id", "page_no"], "left")
+        join_in_line_order(_row_html()).alias("lines_html"), F.max("line_no").alias("last_line")
     )
+    # Lines are numbered without gaps, so the last number is their count.
+    own_pages = Window.partitionBy("agent_id")
+    pages = display_values(metrics, "user_name").join(rendered, "agent_id", "left").select(
+        "*",
+        F.coalesce(F.max("last_line").over(own_pages), F.lit(0)).alias("line_count"),
+        F.coalesce(F.max("page_no").over(own_pages), F.lit(1)).alias("last_page"),
+    ).withColumn("page_no", F.coalesce("page_no", F.lit(1)))
     fields = {
         "band": html_escape(F.coalesce(F.col("band"), F.lit("none"))),
         "year": F.col("year_text"),

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotawise.operators import generate as g
+from quotawise.operators.quality import key_violations
 from quotawise.plans.loads import append_checked, open_store
-from quotawise.schema import AGENT_SALES, SALES_TARGETS
+from quotawise.schema import AGENT_SALES, SALES_QUARANTINE, SALES_TARGETS
 from quotawise.session import require_checkpoint_dir
+from quotawise.sources.store import TableStore
 from quotawise.sources.tables import load_tables
 
 YEAR = 2026
@@ -53,20 +55,28 @@ def generate_targets(
 def generate_sales(spark: SparkSession, data_dir: str, *, year: int = YEAR, seed: int = SEED) -> DataFrame:
     """Reproducible sample sales, one candidate per user-name character.
 
-    They are appended to the stored sales table, as recorded at the time of sale, unless a
-    check fails.
+    They are appended to the stored sales table, as recorded at the time of sale.  Sales that
+    share agent, product and time break its key; they are set aside in the quarantine table.
     """
     t = load_tables(spark, data_dir)
     require_checkpoint_dir(spark)
     # Checked, stored and returned: generated once.
     sales = g.generate_sales(t.agents, t.products, year, seed).checkpoint()
     feed = sales.withColumn("recorded_at", F.col("sale_ts")).select(*AGENT_SALES.columns)
-    append_checked(
-        open_store(spark, "generate_sales"), feed, AGENT_SALES, {"agents": t.agents, "products": t.products}
-    )
+    store_generated(open_store(spark, "generate_sales"), feed, {"agents": t.agents, "products": t.products})
     return sales
 
 
+def store_generated(store: TableStore, feed: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Append generated sales to the sales table, and those with a shared key to the quarantine."""
+    key = list(AGENT_SALES.primary_key)
+    shared = key_violations(feed.select(*key), key).select(*key)
+    store.ensure(SALES_QUARANTINE)
+    if append_checked(store, feed.join(shared, key, "left_anti"), AGENT_SALES, parents):
+        clashing = feed.join(shared, key, "left_semi").withColumn("reason", F.lit("key_clash"))
+        store.write(clashing, SALES_QUARANTINE, overwrite=False)
+
+
 USERNAME_CHARACTERS_SQL = """
 WITH n AS (
     SELECT agent_id, rtrim(user_name, ' ') AS nm FROM agents

@@ -19,10 +19,8 @@ from pyspark.sql import types as T
 
 from quotawise.operators import generate as g
 from quotawise.operators import ingest as ing
-from quotawise.operators import metrics as m
 from quotawise.operators import quality as q
 from quotawise.schema import (
-    DASHBOARD,
     LOAD_ORDER,
     SALES_CHECKED,
     SALES_CLEAN,
@@ -88,13 +86,15 @@ def validated_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_checked(store: TableStore, rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> bool:
     """Append ``rows`` to a stored table if they break none of its constraints.
 
-    Their keys must also be new to the table, so appending the same rows again is refused.
-    A refused append writes nothing; returns whether the rows were written.
+    Raises ValueError, and writes nothing, if they do.  Rows whose keys are in the table already,
+    such as those of an earlier run, aren't written again; returns whether the rows were written.
     """
     store.ensure(spec)
     key = list(spec.primary_key)
-    broken = q.audit_table(rows, spec, parents).where("violations > 0").limit(1).count()
-    if broken or rows.join(store.read(spec).select(key), key, "left_semi").limit(1).count():
+    broken = q.audit_table(rows, spec, parents).where("violations > 0").collect()
+    if broken:
+        raise ValueError(f"nothing was added to {spec.name}: {[(r.constraint_name, r.violations) for r in broken]}")
+    if rows.join(store.read(spec).select(key), key, "left_semi").limit(1).count():
         return False
     store.write(rows, spec, overwrite=False)
     return True
@@ -198,49 +198,6 @@ def upsert_targets_job(
     return merge_targets(store, new_rows)
 
 
-def refresh_dashboard(
-    store: TableStore,
-    agents: DataFrame,
-    products: DataFrame,
-    targets: DataFrame,
-    sales: DataFrame,
-    changed_sales: DataFrame,
-    changed_targets: DataFrame | None = None,
-) -> DataFrame:
-    """Merge into the stored dashboard the recomputed rows of changed agents.
-
-    ``sales`` is the whole sales table (including the changes); an agent is
-    changed when it has a row in ``changed_sales`` or ``changed_targets``.
-    Only those agents' sales and targets are read for the recompute (a
-    semi-join on the small set of changed ids); every other agent's stored
-    rows are kept as they are.
-    """
-    spark = store.spark
-    changed = changed_sales.select("agent_id")
-    if changed_targets is not None:
-        changed = changed.unionByName(changed_targets.select("agent_id"))
-    changed = changed.where(F.col("agent_id").isNotNull()).distinct()
-    store.ensure(DASHBOARD)
-    stored = store.read(DASHBOARD)
-    fresh = m.kpi_dashboard(
-        agents.join(changed, "agent_id", "left_semi"),
-        products,
-        targets.join(changed, "agent_id", "left_semi"),
-        sales.join(changed, "agent_id", "left_semi"),
-    )
-    kept = stored.join(changed, "agent_id", "left_anti")
-    merged = kept.unionByName(fresh)
-    require_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    store.write(merged, DASHBOARD, overwrite=True)
-    return store.read(DASHBOARD)
-
-
-def store_dashboard(store: TableStore, kpi: DataFrame) -> None:
-    store.ensure(DASHBOARD)
-    store.write(kpi, DASHBOARD, overwrite=True)
-
-
 # ---------------------------------------------------------------------------
 # Plain SQL statements of the same results (DuckDB dialect), used as tests.
 # ---------------------------------------------------------------------------

@@ -35,6 +35,12 @@ def failed_logins_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.failed_logins_by_user(t.login_attempts, t.agents)
 
 
+def sign_ins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ins right after failed attempts on the same agent, the trace of a guessed secret."""
+    t = load_tables(spark, data_dir)
+    return cr.sign_ins_after_failures(t.login_attempts, t.agents)
+
+
 def suspicious_login_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts whose typed name or secret carries SQL metacharacters."""
     return cr.suspicious_login_inputs(load_tables(spark, data_dir).login_attempts)
@@ -88,6 +94,32 @@ FROM f JOIN agents a ON a.agent_id = f.agent_id
 GROUP BY f.agent_id, a.user_name
 """
 
+SIGN_INS_AFTER_FAILURES_SQL = f"""
+WITH m AS ({MATCH_CREDENTIALS_SQL}),
+owners AS (
+    SELECT lower(rtrim(user_name, ' ')) AS k, min(agent_id) AS agent_id
+    FROM agents WHERE user_name IS NOT NULL GROUP BY 1
+),
+e AS (
+    SELECT t.attempt_id, t.attempted_at, m.matched, coalesce(m.agent_id, o.agent_id) AS agent_id
+    FROM login_attempts t JOIN m ON m.attempt_id = t.attempt_id
+    JOIN owners o ON o.k = lower(rtrim(t.user_name, ' '))
+),
+r AS (
+    SELECT *, count(*) FILTER (matched) OVER (PARTITION BY agent_id ORDER BY attempted_at, attempt_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+    FROM e
+),
+g AS (
+    SELECT agent_id, run, max(attempt_id) FILTER (matched) AS attempt_id, max(attempted_at) FILTER (matched) AS signed_in_at,
+           count(*) FILTER (NOT matched) AS failures, min(attempted_at) FILTER (NOT matched) AS first_failed_at
+    FROM r GROUP BY agent_id, run
+)
+SELECT g.attempt_id, g.agent_id, a.user_name, g.signed_in_at, g.failures, g.first_failed_at
+FROM g JOIN agents a ON a.agent_id = g.agent_id
+WHERE g.attempt_id IS NOT NULL AND g.failures > 0
+"""
+
 SUSPICIOUS_LOGIN_INPUTS_SQL = """
 SELECT * FROM (
     SELECT attempt_id, attempted_at,

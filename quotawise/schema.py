@@ -154,20 +154,3 @@ SET_ASIDE = {
 }
 
 SALES_CLEAN = TableSpec(name="sales_clean", schema=AGENT_SALES.schema, primary_key=AGENT_SALES.primary_key)
-
-DASHBOARD = TableSpec(
-    name="sales_dashboard",
-    schema=_struct(
-        ("agent_id", T.LongType()),
-        ("user_name", T.StringType()),
-        ("first_name", T.StringType()),
-        ("last_name", T.StringType()),
-        ("from_date", T.DateType()),
-        ("to_date", T.DateType()),
-        ("target_amount", MONEY),
-        ("sales", T.DecimalType(35, 4)),
-        ("sales_prev_year", T.DecimalType(35, 4)),
-        ("discount_percent", T.DoubleType()),
-    ),
-    primary_key=("agent_id", "from_date"),
-)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quotawise.operators.metrics import (
-    SUM_TYPE,
+    add_sums,
     assemble_dashboard,
     daily_sums,
     period_sums,
@@ -81,11 +81,7 @@ def update_batch(
     combined = partial
     if batch_id > 0:
         combined = _stored_sums(spark, layout, batch_id - 1).unionByName(partial)
-    sums = combined.groupBy("agent_id", "from_date").agg(
-        F.sum("sales").cast(SUM_TYPE).alias("sales"),
-        F.sum("gross").alias("gross"),
-        F.sum("markdown").alias("markdown"),
-    )
+    sums = add_sums(combined)
     # One row without an agent carries the batch id, also when no sale fell in a period.
     nobody = [F.lit(None).cast(f.dataType).alias(f.name) for f in sums.schema.fields]
     (

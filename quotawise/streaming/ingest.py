@@ -14,20 +14,27 @@ however far apart the copies arrived, so it runs on the checked rows stored
 so far, with the same function as the batch ingest: one aggregate per sale
 key (map-side combined, keyed by a sale key that spreads even the busiest
 agent).  The result is therefore the same however the stream was cut into
-batches.  ``publish`` writes it to the store's clean and quarantine tables.
+batches.
+
+The checked rows are stored by month of sale.  ``publish`` resolves only the months that have
+received rows since it last ran and writes them to new folders; a log names the latest folder
+of every month.  Nothing published is ever changed, and readers see whole months.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quotawise.operators.ingest import resolve_checked, row_rejections
-from quotawise.schema import AGENT_SALES, SALES_CLEAN, SALES_QUARANTINE
-from quotawise.sources.store import TableStore
+from quotawise.schema import AGENT_SALES, SALES_QUARANTINE, TableSpec
+
+_LOG = "number long, folder string, sale_month string, rows long"
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,14 @@ class IngestLayout:
     def checked(self) -> str:
         return f"{self.root}/checked"
 
+    @property
+    def published(self) -> str:
+        return f"{self.root}/published"
+
+    @property
+    def log(self) -> str:
+        return f"{self.root}/publish_log"
+
 
 def start_sales_ingest(
     spark: SparkSession,
@@ -59,9 +74,11 @@ def start_sales_ingest(
     feed = reader.parquet(landing)
     writer = (
         row_rejections(feed, agents, products)
+        .withColumn("sale_month", _month())
         .writeStream.format("parquet")
         .option("path", layout.checked)
         .option("checkpointLocation", checkpoint)
+        .partitionBy("sale_month")
         .outputMode("append")
     )
     if available_now:
@@ -69,17 +86,30 @@ def start_sales_ingest(
     return writer.start()
 
 
-_CHECKED_SCHEMA = ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in AGENT_SALES.schema.fields
-) + ", reason string"
+def _month() -> F.Column:
+    """The sale's month as text; sales without a time have one of their own."""
+    return F.coalesce(F.substring(F.col("sale_ts").cast("string"), 1, 7), F.lit("none"))
 
 
-def checked_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Every row the stream has committed so far, with its row-rule reason."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or no rows where none has been written yet."""
     try:
-        return spark.read.parquet(layout.checked)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], _CHECKED_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _columns(spec: TableSpec, *more: str) -> str:
+    return ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema.fields), *more])
+
+
+def _checked(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    return _stored(spark, layout.checked, _columns(SALES_QUARANTINE, "sale_month string"))
+
+
+def checked_rows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """Every row the stream has committed so far, with its row-rule reason."""
+    return _checked(spark, layout).drop("sale_month")
 
 
 def clean_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
@@ -92,11 +122,42 @@ def quarantined_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return resolve_checked(checked_rows(spark, layout))[1]
 
 
-def publish(store: TableStore, spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Write the current clean sales and quarantine to the store's tables."""
-    accepted, rejected = resolve_checked(checked_rows(spark, layout))
-    for spec in (SALES_CLEAN, SALES_QUARANTINE):
-        store.ensure(spec)
-    store.write(accepted, SALES_CLEAN, overwrite=True)
-    store.write(rejected, SALES_QUARANTINE, overwrite=True)
-    return store.read(SALES_CLEAN)
+def publish(spark: SparkSession, layout: IngestLayout) -> list[str]:
+    """Bring the clean and quarantine tables up to date; returns the months that were written.
+
+    Rows are only ever added, so a month has changed exactly if it holds more of them than
+    when it was last published.
+    """
+    log = _stored(spark, layout.log, _LOG)
+    seen = log.groupBy("sale_month").agg(F.max("rows").alias("seen"))
+    rows = _checked(spark, layout).groupBy("sale_month").agg(F.count("*").alias("rows"))
+    # One row per month.
+    changed = rows.join(seen, "sale_month", "left").where("seen IS NULL OR rows > seen").select("sale_month", "rows").collect()
+    if not changed:
+        return []
+    months = sorted(r.sale_month for r in changed)
+    number = (log.agg(F.max("number")).first()[0] or 0) + 1
+    folder = uuid.uuid4().hex
+    accepted, rejected = resolve_checked(_checked(spark, layout).where(F.col("sale_month").isin(months)).drop("sale_month"))
+    for table, found in (("clean", accepted), ("quarantine", rejected)):
+        by_month = found.withColumn("sale_month", _month())
+        by_month.write.partitionBy("sale_month").parquet(f"{layout.published}/{table}/folder={folder}")
+    lines = [(number, folder, r.sale_month, r.rows) for r in changed]
+    spark.createDataFrame(lines, _LOG).coalesce(1).write.mode("append").parquet(layout.log)
+    return months
+
+
+def _published(spark: SparkSession, layout: IngestLayout, table: str, spec: TableSpec) -> DataFrame:
+    latest = _stored(spark, layout.log, _LOG).groupBy("sale_month").agg(F.max_by("folder", "number").alias("folder"))
+    rows = _stored(spark, f"{layout.published}/{table}", _columns(spec, "folder string", "sale_month string"))
+    return rows.join(latest, ["folder", "sale_month"], "left_semi").select(*spec.columns)
+
+
+def published_sales(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The clean sales table as of the last ``publish``."""
+    return _published(spark, layout, "clean", AGENT_SALES)
+
+
+def published_quarantine(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The rejected rows with their reason as of the last ``publish``."""
+    return _published(spark, layout, "quarantine", SALES_QUARANTINE)

@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 
 from quotawise.operators.ingest import ingest_sales
 from quotawise.schema import AGENT_SALES, AGENTS, PRODUCTS
-from quotawise.streaming.ingest import IngestLayout, clean_sales, quarantined_sales, start_sales_ingest
+from quotawise.streaming.ingest import (
+    IngestLayout,
+    clean_sales,
+    publish,
+    published_quarantine,
+    published_sales,
+    quarantined_sales,
+    start_sales_ingest,
+)
 
 # Made-up feed rows: few distinct values so copies and key clashes are common.
 SALE = st.tuples(
@@ -102,3 +110,30 @@ def test_stream_restart_changes_nothing(spark):
     run()
     assert state() == once
     assert once == brute_force(rows)
+
+
+def test_publishing_writes_only_months_with_new_rows(spark):
+    agents, products = _tables(spark)
+    landed = dt.datetime(2024, 6, 1)
+    first = [
+        (dt.datetime(2024, 1, 1, 9), 1, 10, D("1.00"), D("5.00"), landed),
+        (dt.datetime(2024, 2, 1, 9), 2, 11, D("1.00"), D("5.00"), landed),
+        (dt.datetime(2024, 3, 1, 9), 2, 11, D("1.00"), D("5.00"), landed),
+        (None, 2, 11, D("2.00"), D("5.00"), landed),
+    ]
+    # A clash takes back the only accepted sale of February.
+    second = [(dt.datetime(2024, 2, 1, 9), 2, 11, D("2.00"), D("5.00"), landed)]
+    root = tempfile.mkdtemp(prefix="quotawise-publish-")
+    layout = IngestLayout(f"{root}/log")
+
+    def state():
+        tables = published_sales(spark, layout), published_quarantine(spark, layout)
+        return tuple(Counter(map(tuple, t.collect())) for t in tables)
+
+    assert publish(spark, layout) == [] and state() == (Counter(), Counter())
+    for rows, months in ((first, ["2024-01", "2024-02", "2024-03", "none"]), (second, ["2024-02"])):
+        spark.createDataFrame(rows, AGENT_SALES.schema).write.mode("append").parquet(f"{root}/landing")
+        start_sales_ingest(spark, f"{root}/landing", agents, products, layout, f"{root}/checkpoint").awaitTermination()
+        assert publish(spark, layout) == months
+        assert publish(spark, layout) == []
+    assert state() == brute_force(first + second)

@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotawise.plans import generation as gen
@@ -123,7 +124,8 @@ def test_generated_rows_are_appended_once_and_only_if_all_pass(spark, scratch, s
     parents = {"agents": tables["agents"]}
     new = tables["sales_targets"]
     orphan = new.withColumn("agent_id", F.col("agent_id") + 1)
-    assert not ld.append_checked(store, orphan, SALES_TARGETS, parents)
+    with pytest.raises(ValueError, match="foreign_key"):
+        ld.append_checked(store, orphan, SALES_TARGETS, parents)
     assert store.read(SALES_TARGETS).count() == 0
     assert ld.append_checked(store, new, SALES_TARGETS, parents)
     assert not ld.append_checked(store, new, SALES_TARGETS, parents)
@@ -135,6 +137,17 @@ def test_generated_rows_are_appended_once_and_only_if_all_pass(spark, scratch, s
         assert first == again and stored == len(first) > 0
 
 
+def test_generated_sales_with_a_shared_key_are_set_aside(spark, scratch):
+    tables = _tiny_tables(spark)
+    store = TableStore(spark, f"{scratch}/clash_store", "qw_test_clash")
+    first = tables["agent_sales"].where("agent_id = 1000")
+    feed = tables["agent_sales"].union(first.withColumn("quantity", F.lit(Decimal("7.00"))))
+    for _ in range(2):
+        gen.store_generated(store, feed, tables)
+        assert [r.agent_id for r in store.read(SPECS["agent_sales"]).collect()] == [1001]
+        assert [r.agent_id for r in store.read(SALES_QUARANTINE).collect()] == [1000, 1000]
+
+
 def test_seed_setup_loads_or_sets_aside_every_row(spark, sf_dir):
     report = {r["table_name"]: r for r in su.seed_setup(spark, sf_dir).collect()}
     assert set(report) == set(LOAD_ORDER)
@@ -147,29 +160,3 @@ def test_seed_setup_loads_or_sets_aside_every_row(spark, sf_dir):
         assert report[name]["rows_written"] + aside.count() == getattr(source, name).count()
     # Three yearly targets make three periods per loaded agent.
     assert spark.table(su.SEED_VIEW).count() == 3 * report["agents"]["rows_written"]
-
-
-def test_refresh_dashboard_equals_full_recompute(spark, scratch):
-    from quotawise.operators.metrics import kpi_dashboard
-
-    tables = _tiny_tables(spark)
-    agents, products, targets, sales = (
-        tables["agents"], tables["products"], tables["sales_targets"], tables["agent_sales"]
-    )
-    targets = targets.unionByName(
-        spark.createDataFrame([(1000, dt.date(2025, 1, 1), Decimal("1200.00"))], SALES_TARGETS.schema)
-    )
-    late = spark.createDataFrame(
-        # A sale of 2024 recorded in 2026: it changes 2024 and the 2025 previous-period revenue.
-        [(dt.datetime(2024, 6, 1, 9), 1000, 2001, Decimal("3.00"), Decimal("45.00"), dt.datetime(2026, 1, 5))],
-        SPECS["agent_sales"].schema,
-    )
-    store = TableStore(spark, f"{scratch}/refresh_store", "qw_test_refresh")
-    ld.store_dashboard(store, kpi_dashboard(agents, products, targets, sales))
-    all_sales = sales.unionByName(late)
-    merged = ld.refresh_dashboard(store, agents, products, targets, all_sales, late)
-    want = kpi_dashboard(agents, products, targets, all_sales)
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
-    row = {r.from_date: r for r in merged.where("agent_id = 1000").collect()}
-    assert row[dt.date(2024, 1, 1)].sales == Decimal("315.0000")
-    assert row[dt.date(2025, 1, 1)].sales_prev_year == Decimal("315.0000")

@@ -6,6 +6,7 @@ from quotawise.plans import catalog as cat
 from quotawise.plans import details as dt
 from quotawise.plans import generation as gen
 from quotawise.plans import people as pp
+from quotawise.plans import progress as pg
 from quotawise.plans import quality as q
 from tests.support import assert_same_rows
 
@@ -18,6 +19,9 @@ CASES = [
     (pp.match_credentials, pp.MATCH_CREDENTIALS_SQL),
     (pp.failed_logins_by_user, pp.FAILED_LOGINS_BY_USER_SQL),
     (pp.suspicious_login_inputs, pp.SUSPICIOUS_LOGIN_INPUTS_SQL),
+    (pp.sign_ins_after_failures, pp.SIGN_INS_AFTER_FAILURES_SQL),
+    (pg.target_reached, pg.TARGET_REACHED_SQL),
+    (pg.dashboard_history, pg.DASHBOARD_HISTORY_SQL),
     (gen.username_characters, gen.USERNAME_CHARACTERS_SQL),
     (gen.product_at_position, gen.PRODUCT_AT_POSITION_SQL),
     (gen.generate_targets, gen.GENERATE_TARGETS_SQL),
