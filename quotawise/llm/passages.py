@@ -1,8 +1,8 @@
-"""Passages that occur more than once in a corpus, found by a depth-limited radix sort.
+"""Passages that occur more than once in a corpus, found by grouping suffixes in passes.
 
 A suffix repeats if its first ``length`` bytes also start elsewhere.  Sorting suffixes by
-all those bytes would move every position of the corpus, so the sort takes long digits,
-most significant first, and only groups that still hold several suffixes go on:
+all those bytes would move every position of the corpus, so suffixes are grouped by hashes
+of long runs of bytes, and only groups that still hold several suffixes go on:
 
 1. Neighbouring suffixes are first sorted together.  Among the ``3/4 length`` places from
    a suffix's start, the one with the smallest hash is its anchor.  Equal windows have

@@ -73,12 +73,21 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur again."""
     found = passages.repeated_spans(_documents(spark, sf_dir).select("doc_id", "text"), 400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return found.select(
+    kept = found.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
-        F.sha2(passages.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        passages.without_spans(F.col("text"), F.col("spans")).alias("kept"),
+    )
+    # A cut may split a character; its rest is replaced in the text, not in the checksum.
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

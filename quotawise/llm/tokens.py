@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 
@@ -65,7 +66,8 @@ class WordEncoder:
         for word in words:
             # A mark after letters is a word of its own, and case is ignored.
             core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            if core.isalpha() and self.word_ends is not None:
+            # Some letters leave a loose accent when normalized, which would join the mark.
+            if core.isalpha() and self.word_ends is not None and (core.isascii() or normalize("NFC", core).lower().isalpha()):
                 built.append((word, core.lower() if core.isascii() else core, mark))
             else:
                 others.append(word)

@@ -339,3 +339,15 @@ def test_pipeline_stages_keep_the_columns(docs, spark):
     # Copies leave one document; texts of few or repeated words are gone.
     assert ids == {4, 6, 7, 10}
     assert corpus_pipeline.STAGES[-1][1](spark, kept, "").select("doc_id").distinct().count() == 4
+
+
+def test_ids_of_unicode_words_before_marks(definition):
+    """Random letters of many scripts, and capitals whose lower case is more than a letter."""
+    text = definition("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_str(text)
+    pick = random.Random(8)
+    letters = [chr(c) for c in range(0x41, 0x2FFF) if chr(c).isalpha()] + ["İ"] * 300
+    words = ["TARİHİ.", "İ,"] + ["".join(pick.choices(letters, k=pick.randrange(1, 7))) + pick.choice(["", ".", ",", "!"]) for _ in range(20000)]
+    texts = [" ".join(words[i : i + 20]) for i in range(0, len(words), 20)]
+    for found, body in zip(tokens.WordEncoder(text).encode(texts), texts):
+        assert found.tolist() == tokenizer.encode(body, add_special_tokens=False).ids, body
