@@ -33,8 +33,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Ids may be null or repeat: texts under one id are told apart, and copies under one id
     leave one row.
     """
-    # Equal only for rows with the same id and text.
-    own = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    # 128 bits, so equal only for rows with the same id and text.
+    identity = ("doc_id", F.col("doc_id").isNull(), "text")
+    own = F.struct(F.xxhash64(*identity).alias("one"), F.xxhash64(F.lit("two"), *identity).alias("two"))
     named = docs.select(F.struct("doc_id", own.alias("own")).alias("name"), "text")
     groups = simhash.simhash_groups(named, key="name", shingle=3, radius=3)
     first = groups.where("name.own = component_id.own").select(F.col("name.own").alias("own"))
