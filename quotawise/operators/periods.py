@@ -79,3 +79,24 @@ def assign_days(
     )
     extra = [F.col("p.from_date")] + ([F.col("p.to_date")] if keep_end else [])
     return d.join(p, cond, "inner").select("d.*", *extra)
+
+
+def carry_periods(daily: DataFrame, periods: DataFrame, day_col: str = "sale_date") -> DataFrame:
+    """The same rows as ``assign_days``, at a cost that doesn't grow with the periods per agent.
+
+    The join in ``assign_days`` compares every day of an agent with each of its periods, which
+    suits the few that yearly targets give.  Here the days and the starts of periods are put
+    in one order per agent, and the latest start is carried forward.  ``daily`` should hold
+    few rows per agent and day, because an agent's days are ordered in one task.
+    """
+    start = F.struct("from_date", "to_date").alias("period")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in daily.schema.fields if f.name != "agent_id"]
+    starts = periods.select("agent_id", F.col("from_date").alias("at"), F.lit(0).alias("after"), start, *nothing)
+    none = F.lit(None).cast(starts.schema["period"].dataType).alias("period")
+    others = [F.col(f.name) for f in daily.schema.fields if f.name != "agent_id"]
+    days = daily.select("agent_id", F.col(day_col).alias("at"), F.lit(1).alias("after"), none, *others)
+    # A period that starts on a day holds that day.
+    so_far = Window.partitionBy("agent_id").orderBy("at", "after").rowsBetween(Window.unboundedPreceding, 0)
+    carried = starts.union(days).withColumn("period", F.last("period", ignorenulls=True).over(so_far))
+    held = carried.where((F.col("after") == 1) & (F.col("at") < F.col("period.to_date")))
+    return held.select(*daily.columns, F.col("period.from_date").alias("from_date"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quotawise.functions.time import ts_literal
 from quotawise.operators import forecast as fc
 from quotawise.operators.credentials import sign_ins_after_failures
-from quotawise.operators.metrics import kpi_dashboard
+from quotawise.operators.metrics import daily_sums, kpi_dashboard, sales_lines
+from quotawise.operators.periods import assign_days, carry_periods, target_periods
 from quotawise.operators.progress import dashboard_history, target_reached
 from quotawise.plans import progress as pg
 from quotawise.schema import AGENT_SALES, AGENTS, LOGIN_ATTEMPTS, PRODUCTS, SALES_TARGETS
@@ -93,3 +94,13 @@ def test_no_sales_give_a_forecast_of_zero(spark):
     tables = _tables(spark, [], [(1, dt.date(2024, 1, 1), D(100)), (2, dt.date(2024, 1, 1), None)])
     rows = fc.year_end_forecast(*tables, dt.datetime(2024, 5, 1)).orderBy("agent_id").collect()
     assert [(r.sales_to_date, r.forecast_sales, r.on_target) for r in rows] == [(D(0), 0.0, False), (D(0), 0.0, None)]
+
+
+def test_carried_periods_equal_the_join(spark, odd_dir):
+    t = load_tables(spark, odd_dir)
+    daily = daily_sums(sales_lines(t.agent_sales, t.products))
+    weekly = t.agents.select("agent_id", F.explode(F.sequence(F.lit(dt.date(2021, 1, 1)), F.lit(dt.date(2024, 6, 1)), F.expr("INTERVAL 7 DAYS"))).alias("target_year"))
+    for targets in (t.sales_targets, weekly.withColumn("target_amount", F.lit(D("1.00")))):
+        periods = target_periods(targets)
+        want = sorted(map(tuple, assign_days(daily, periods).collect()), key=str)
+        assert sorted(map(tuple, carry_periods(daily, periods).collect()), key=str) == want and want
