@@ -2,8 +2,8 @@
 
 A page is read as a stream of parser events and cut into lines at block-level tags.  Each
 line gets its ratio of text to tags; the ratios are smoothed with a Gaussian, and lines
-above a threshold form the content regions.  An article element that holds such a region is
-taken whole, so its short lines stay.  On pages without one, the smallest block that holds
+above a threshold form the content regions.  The article element that holds most of them is
+taken whole, so its short lines stay; teasers in articles of their own are left out.  On pages without one, the smallest block that holds
 all regions and paragraphs is taken, but for its menus.  Parts marked as menus, adverts,
 comments and the like never count, nor do forms, except for those around a page's text.
 """
@@ -11,7 +11,7 @@ comments and the like never count, nor do forms, except for those around a page'
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,15 +42,15 @@ NOT_TEXT_ROLES = frozenset(
 # Words that begin or end the class or id of parts around the text; the whole name has to
 # consist of these words and those of _PARTS, so that topics in names don't count.
 MARKS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "ad ads adsbygoogle advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notification "
     "popup promo promoted promotion related replies share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
 _PARTS = frozenset(
     "area articles bar block bottom box btn button buttons container content count div form google gpt group icons "
-    "inner items layer links list main mobile outer overlay page pane panel placeholder post posts primary region "
-    "respond row secondary section site slot stories thread title top unit wp wrap wrapper x".split()
+    "inner items layer links list main mobile outer overlay page pane panel placeholder post posts primary reader readers region "
+    "respond row secondary section site slot stories thread title top unit user users wp wrap wrapper x".split()
 )
 # Inside an article, classes of these words mark boxes of its own text.
 _OWN_BOXES = frozenset("disclaimer header masthead notice notification".split())
@@ -113,7 +113,10 @@ class _Form:
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, characters in links, article number or 0, heading, block)."""
+    """Collects lines as (text, tags, characters in links, article number or 0, heading, block).
+
+    Articles inside another one have numbers of their own; ``around`` has the outer one of each.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -121,9 +124,11 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, int, int, _Form | None]] = []
         self.lines: list[tuple[str, int, int, int, bool, int]] = []
         self.forms: list[_Form | None] = []  # of each line
+        self.named: Counter[str] = Counter()  # open elements of each name
+        self.around = [0]  # of each article; 0 is none
         self.parents = [0]  # of each block; the page is block 0
         self.text: list[str] = []
-        self.tags = self.linked = self.links = self.articles = 0
+        self.tags = self.linked = self.links = 0
         self.heading = self.control = False
 
     @property
@@ -162,9 +167,10 @@ class _Lines(HTMLParser):
         if tag == "a":
             self.links += 1
         if tag in _SELF_CLOSING and self._state[0] == tag:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         _, out, article, block, form = self._state
-        if tag in BLOCKS or tag in NOT_TEXT or attrs or form and tag in LABELS:
+        # Elements without a part in this aren't kept, unless their end could close another one.
+        if tag in BLOCKS or tag in NOT_TEXT or attrs or form and tag in LABELS or self.named[tag]:
             out = out or form is not None and tag in LABELS or _marked(tag, dict(attrs), article > 0)
             if tag == "form" or ("role", "form") in attrs:
                 form = _Form(all(x[0] in ("html", "body") for x in self.open))
@@ -172,13 +178,18 @@ class _Lines(HTMLParser):
                 for around in self.open:
                     if around[4]:
                         around[4].article = True
-            if tag in ARTICLES and not out and not article:
-                self.articles += 1
-                article = self.articles
+            if tag in ARTICLES and not out and not self.around[article]:
+                self.around.append(article)
+                article = len(self.around) - 1
             if tag in REGIONS:
                 self.parents.append(block)
                 block = len(self.parents) - 1
             self.open.append((tag, out, article, block, form))
+            self.named[tag] += 1
+
+    def _close(self, first: int) -> None:
+        self.named.subtract(x[0] for x in self.open[first:])
+        del self.open[first:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void elements close themselves in HTML.
@@ -189,9 +200,11 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag == "a":
             self.links = max(0, self.links - 1)
+        if not self.named[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self._close(i)
                 break
             # An inline end tag doesn't close the blocks around it.
             if tag not in BLOCKS and self.open[i][0] in BLOCKS:
@@ -220,10 +233,34 @@ def _blocks_inside(parents: list[int], blocks: set[int]) -> list[bool]:
     return inside
 
 
+def _stories(sizes: Counter[int]) -> set[int]:
+    """The articles that aren't mere teasers beside a much longer one."""
+    most = max(sizes.values(), default=0)
+    return {article for article, size in sizes.items() if 2 * size >= most}
+
+
+def _article_lines(lines: list[tuple], chosen: np.ndarray, around: list[int]) -> list[str]:
+    """The lines of the articles that the chosen lines point to; none without an article."""
+    outer, inner = Counter(), {}
+    for (text, _, linked, article, *_), own in zip(lines, chosen):
+        top = around[article] or article
+        if top and own:
+            outer[top] += len(text) - linked
+        if top != article:
+            inner.setdefault(top, Counter())[article] += len(text) - linked
+    kept = _stories(outer)
+    for top in list(kept):
+        kept |= _stories(inner.get(top, Counter()))
+    return [line[0] for line in lines if line[3] in kept and (around[line[3]] or line[3]) in kept]
+
+
 def main_text(html: str | None) -> str:
     """The text lines of a page's content, joined by line feeds; empty without any."""
     parser = _Lines()
-    parser.feed(html or "")
+    page = html or ""
+    # A tag needs an end; the parser would look for one from every later "<" on.
+    tags_end = page.rfind(">") + 1
+    parser.feed(page[:tags_end] + page[tags_end:].replace("<", "&lt;"))
     parser.close()
     parser.end_line()
     lines = parser.lines_of_text()
@@ -234,9 +271,8 @@ def main_text(html: str | None) -> str:
     weights = np.convolve(np.ones(len(ratios)), SMOOTHING)[2:-2] if len(ratios) > 1 else 1.0
     smooth = padded / weights
     chosen = smooth >= min(smooth.std(), smooth.max())
-    articles = {line[3] for line, own in zip(lines, chosen) if own and line[3]}
-    if articles:
-        return "\n".join(line[0] for line in lines if line[3] in articles)
+    if article := _article_lines(lines, chosen, parser.around):
+        return "\n".join(article)
     # Without an article element: the smallest block around the text, and a title above it.
     own = np.array([len(text) - linked for text, _, linked, *_ in lines])
     menu = np.array([2 * linked > len(text) for text, _, linked, *_ in lines])
@@ -244,7 +280,10 @@ def main_text(html: str | None) -> str:
     if not len(places):
         return ""
     inside = _blocks_inside(parser.parents, {lines[i][5] for i in places})
-    kept = np.array([inside[line[5]] for line in lines]) & ~menu
+    within = np.array([inside[line[5]] for line in lines])
+    kept = within & ~menu
+    # A single line of links between lines of text is a paragraph, not a menu.
+    kept[1:-1] |= within[1:-1] & kept[:-2] & kept[2:]
     first = int(kept.argmax())
     if first and lines[first - 1][4]:
         kept[first - 1] = True
