@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from unicodedata import normalize
@@ -21,6 +22,9 @@ JOINED_WORDS = 256
 # Texts whose new words are looked up together.
 TEXTS_AT_ONCE = 256
 
+# Latin letters that stay letters in lower case; İ is not one of them.
+_latin = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
+
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -67,7 +71,8 @@ class WordEncoder:
             # A mark after letters is a word of its own, and case is ignored.
             core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
             # Some letters leave a loose accent when normalized, which would join the mark.
-            if core.isalpha() and self.word_ends is not None and (core.isascii() or normalize("NFC", core).lower().isalpha()):
+            whole = core.isalpha() and (core.isascii() or _latin(core) or normalize("NFC", core).lower().isalpha())
+            if whole and self.word_ends is not None:
                 built.append((word, core.lower() if core.isascii() else core, mark))
             else:
                 others.append(word)
