@@ -26,6 +26,7 @@ from quotawise.plans import (
     quality,
     refresh,
     setup,
+    targets,
 )
 from quotawise.session import apply_recommended_conf
 
@@ -51,6 +52,9 @@ JOBS: dict[str, Job] = {
     "derive_usernames": people.derive_usernames,
     "assign_ids": people.assign_ids,
     "match_credentials": people.match_credentials,
+    "revenue_change_drivers": progress.revenue_change_drivers,
+    "secret_spraying": people.secret_spraying,
+    "target_allocation": targets.target_allocation,
     "failed_logins_by_user": people.failed_logins_by_user,
     "suspicious_login_inputs": people.suspicious_login_inputs,
     "username_characters": generation.username_characters,

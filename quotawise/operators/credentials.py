@@ -14,6 +14,8 @@ keeps the busiest agent's attempts a plain probe, with no fan-out.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,3 +158,59 @@ def sign_ins_after_failures(attempts: DataFrame, agents: DataFrame) -> DataFrame
         "failures",
         "first_failed_at",
     )
+
+
+def secret_spraying(
+    attempts: DataFrame, agents: DataFrame, max_gap: _dt.timedelta = _dt.timedelta(days=7), min_accounts: int = 3
+) -> DataFrame:
+    """Runs of attempts with one secret on at least ``min_accounts`` accounts, and what they opened.
+
+    A run goes on while each attempt comes at most ``max_gap`` (a day or more) after the one
+    before.  Attempts within one stretch of so many days always share a run, so they are
+    summed per account and stretch first; only one row per stretch is then put in order,
+    however often a shared default secret was tried.  Names that no agent has, and attempts
+    without a name, secret or time, are left out.  No secret is part of the output.
+    """
+    if max_gap < _dt.timedelta(days=1):
+        raise ValueError("max_gap must be at least one day")
+    accounts = _name_owners(agents).select("name_key")
+    stretch = F.floor(F.unix_date(F.to_date("attempted_at")) / max_gap.days)
+    tried = (
+        attempts.where("user_name IS NOT NULL AND secret IS NOT NULL AND attempted_at IS NOT NULL")
+        .groupBy("secret", stretch.alias("stretch"), fold("user_name").alias("name_key"))
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.min(F.struct("attempted_at", "attempt_id")).alias("first"),
+            F.max("attempted_at").alias("last"),
+        )
+        .join(accounts, "name_key", "left_semi")
+    )
+    by_time = Window.partitionBy("secret").orderBy("stretch")
+    new = F.col("first.attempted_at") > F.lag("last").over(by_time) + F.lit(max_gap)
+    runs = (
+        tried.groupBy("secret", "stretch")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("new", F.when(new, 1).otherwise(0))
+        .select("secret", "stretch", F.sum("new").over(by_time).alias("run"))
+    )
+    per_account = (
+        tried.join(runs, ["secret", "stretch"])
+        .groupBy("secret", "run", "name_key")
+        .agg(F.sum("attempts").alias("attempts"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .join(_credential_keys(agents), ["name_key", "secret"], "left")
+    )
+    found = per_account.groupBy("secret", "run").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("ended_at"),
+        F.sum("attempts").alias("attempts"),
+        F.count(F.lit(1)).alias("accounts_tried"),
+        F.sort_array(F.collect_set("owner.agent_id")).alias("opened_agents"),
+    )
+    return found.where(F.col("accounts_tried") >= min_accounts).select(
+        F.col("first.attempt_id").alias("first_attempt_id"),
+        F.col("first.attempted_at").alias("started_at"),
+        "ended_at",
+        "attempts",
+        "accounts_tried",
+        "opened_agents",
+    )

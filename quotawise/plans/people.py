@@ -41,6 +41,12 @@ def sign_ins_after_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.sign_ins_after_failures(t.login_attempts, t.agents)
 
 
+def secret_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets tried on many accounts in a row, and the accounts they opened."""
+    t = load_tables(spark, data_dir)
+    return cr.secret_spraying(t.login_attempts, t.agents)
+
+
 def suspicious_login_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts whose typed name or secret carries SQL metacharacters."""
     return cr.suspicious_login_inputs(load_tables(spark, data_dir).login_attempts)
@@ -120,6 +126,28 @@ FROM g JOIN agents a ON a.agent_id = g.agent_id
 WHERE g.attempt_id IS NOT NULL AND g.failures > 0
 """
 
+SECRET_SPRAYING_SQL = f"""
+WITH m AS ({MATCH_CREDENTIALS_SQL}),
+e AS (
+    SELECT t.attempt_id, t.attempted_at, t.secret, lower(rtrim(t.user_name, ' ')) AS k, m.agent_id
+    FROM login_attempts t JOIN m ON m.attempt_id = t.attempt_id
+    WHERE t.secret IS NOT NULL AND lower(rtrim(t.user_name, ' ')) IN (SELECT lower(rtrim(user_name, ' ')) FROM agents)
+),
+g AS (
+    SELECT *, attempted_at > lag(attempted_at) OVER w + INTERVAL 7 DAY AS starts
+    FROM e WINDOW w AS (PARTITION BY secret ORDER BY attempted_at, attempt_id)
+),
+r AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY secret ORDER BY attempted_at, attempt_id
+                                             ROWS UNBOUNDED PRECEDING) AS run
+    FROM g
+)
+SELECT first(attempt_id ORDER BY attempted_at, attempt_id) AS first_attempt_id, min(attempted_at) AS started_at,
+       max(attempted_at) AS ended_at, count(*) AS attempts, count(DISTINCT k) AS accounts_tried,
+       coalesce(list(DISTINCT agent_id ORDER BY agent_id) FILTER (agent_id IS NOT NULL), []) AS opened_agents
+FROM r GROUP BY secret, run HAVING count(DISTINCT k) >= 3
+"""
+
 SUSPICIOUS_LOGIN_INPUTS_SQL = """
 SELECT * FROM (
     SELECT attempt_id, attempted_at,

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotawise.operators import changes
 from quotawise.operators import forecast as fc
 from quotawise.operators import progress as pr
 from quotawise.plans.dashboard import AS_OF, KPI_DASHBOARD_SQL, RED_BELOW, TARGET_PERIODS_SQL
@@ -41,6 +42,12 @@ def year_end_forecast(spark: SparkSession, data_dir: str, *, as_of: _dt.datetime
     return fc.year_end_forecast(t.agents, t.products, t.sales_targets, t.agent_sales, as_of)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each agent's revenue differs from the period before."""
+    t = load_tables(spark, data_dir)
+    return changes.revenue_change_drivers(t.agents, t.products, t.sales_targets, t.agent_sales)
+
+
 TARGET_REACHED_SQL = f"""
 WITH kpi AS ({KPI_DASHBOARD_SQL}),
 moments AS (
@@ -98,3 +105,31 @@ SELECT *, CASE WHEN target_amount IS NULL THEN NULL
                WHEN sales >= target_amount THEN 'green' ELSE 'orange' END AS band
 FROM shown
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+WITH kpi AS ({KPI_DASHBOARD_SQL}),
+sums AS (
+    SELECT k.agent_id, k.from_date, s.product_id,
+           sum(s.quantity * s.unit_price) AS net, sum(s.quantity * p.list_price) AS gross
+    FROM kpi k
+    JOIN agent_sales s ON s.agent_id = k.agent_id AND s.sale_ts >= k.from_date AND s.sale_ts < k.to_date
+    JOIN products p ON p.product_id = s.product_id
+    WHERE s.quantity IS NOT NULL AND s.unit_price IS NOT NULL
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT agent_id, from_date, lag(from_date) OVER (PARTITION BY agent_id ORDER BY from_date) AS before FROM kpi
+),
+moves AS (
+    SELECT q.agent_id, q.from_date, s.product_id,
+           max(s.net) FILTER (s.from_date = q.from_date) AS n1, max(s.gross) FILTER (s.from_date = q.from_date) AS g1,
+           max(s.net) FILTER (s.from_date = q.before) AS n0, max(s.gross) FILTER (s.from_date = q.before) AS g0
+    FROM pairs q LEFT JOIN sums s ON s.agent_id = q.agent_id AND (s.from_date = q.from_date OR s.from_date = q.before)
+    WHERE q.before IS NOT NULL
+    GROUP BY ALL
+)
+SELECT agent_id, from_date, coalesce(sum(n1), 0) AS sales, coalesce(sum(n0), 0) AS sales_before,
+       coalesce(sum(n1) FILTER (n0 IS NULL), 0) AS gained, coalesce(-sum(n0) FILTER (n1 IS NULL), 0) AS lost,
+       coalesce(sum(g1 - g0), 0) AS volume, coalesce(sum(n1 - n0 - g1 + g0), 0) AS discount
+FROM moves GROUP BY agent_id, from_date
+"""

@@ -8,6 +8,7 @@ from quotawise.plans import generation as gen
 from quotawise.plans import people as pp
 from quotawise.plans import progress as pg
 from quotawise.plans import quality as q
+from quotawise.plans import targets as tg
 from tests.support import assert_same_rows
 
 CASES = [
@@ -22,6 +23,9 @@ CASES = [
     (pp.sign_ins_after_failures, pp.SIGN_INS_AFTER_FAILURES_SQL),
     (pg.target_reached, pg.TARGET_REACHED_SQL),
     (pg.dashboard_history, pg.DASHBOARD_HISTORY_SQL),
+    (pp.secret_spraying, pp.SECRET_SPRAYING_SQL),
+    (pg.revenue_change_drivers, pg.REVENUE_CHANGE_DRIVERS_SQL),
+    (tg.target_allocation, tg.TARGET_ALLOCATION_SQL),
     (gen.username_characters, gen.USERNAME_CHARACTERS_SQL),
     (gen.product_at_position, gen.PRODUCT_AT_POSITION_SQL),
     (gen.generate_targets, gen.GENERATE_TARGETS_SQL),
