@@ -14,7 +14,8 @@ of long runs of bytes, and only groups that still hold several suffixes go on:
    each class of equal outer bytes is split into smaller runs of suffixes, which are
    sorted in the same way, down to single windows.
 
-Byte runs are compared by two 64-bit hashes (inner and outer).
+Byte runs are compared by two 64-bit hashes (inner and outer).  Texts of any length are read in
+blocks, so a very long one needs little more memory than its own bytes.
 """
 
 from __future__ import annotations
@@ -23,13 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import written
 
-# Bytes hashed at once; keeps the arrays inside a core's cache.
+# Bytes hashed at once, of one long text or several short ones; keeps the arrays inside a core's cache.
 BLOCK = 1 << 17
+# Rows handed on at once.
+_ROWS = 1 << 14
 # Neighbouring suffixes that the middle pass sorts together.
 RUN = 16
 _GRAM = 16
@@ -97,21 +101,32 @@ def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     return anchor, low, high, inside, outside
 
 
-def _blocks(rows: Iterator[tuple[int, bytes]], least: int) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Texts of at least ``least`` bytes, joined to blocks: rows, bytes and text ends."""
+def _blocks(rows: Iterator[tuple[int, bytes]], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Texts of at least ``length`` bytes in blocks: rows, places in the texts, bytes and ends.
+
+    Long texts are split into parts that share ``length - 1`` bytes, so that every window
+    lies in exactly one part.
+    """
     keys: list[int] = []
+    begins: list[int] = []
     parts: list[bytes] = []
     size = 0
+
+    def block() -> tuple[np.ndarray, ...]:
+        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        return np.array(keys), np.array(begins), data, np.cumsum([len(p) for p in parts])
+
     for key, data in rows:
-        if len(data) >= least:
+        for begin in range(0, len(data) - length + 1, BLOCK):
             keys.append(key)
-            parts.append(data)
-            size += len(data)
-        if size >= BLOCK:
-            yield keys, np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([len(p) for p in parts])
-            keys, parts, size = [], [], 0
+            begins.append(begin)
+            parts.append(data[begin : begin + BLOCK + length - 1])
+            size += len(parts[-1])
+            if size >= BLOCK:
+                yield block()
+                keys, begins, parts, size = [], [], [], 0
     if parts:
-        yield keys, np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([len(p) for p in parts])
+        yield block()
 
 
 def _items(row, at, low, high, inside, outside) -> pd.DataFrame:
@@ -122,11 +137,12 @@ def _items(row, at, low, high, inside, outside) -> pd.DataFrame:
 def _first_pass(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = ((r, t.encode("utf-8", "replace")) for b in batches for r, t in zip(b["row"], b["text"]))
-        for keys, data, ends in _blocks(texts, length):
+        for keys, begins, data, ends in _blocks(texts, length):
             anchor, low, high, inside, outside = _anchors(data, ends, length)
             of = np.searchsorted(ends, low, side="right")
-            begin = np.concatenate([[0], ends])[of]
-            yield _items(np.array(keys)[of], anchor - begin, low - begin, high - begin, inside, outside)
+            # Place in the text = place in the block - shift.
+            shift = np.concatenate([[0], ends])[of] - begins[of]
+            yield _items(keys[of], anchor - shift, low - shift, high - shift, inside, outside)
 
     return run
 
@@ -188,12 +204,15 @@ def _snippets(length: int):
             counts = batch["at"].str.len().to_numpy()
             found = pd.DataFrame({c: np.concatenate(batch[c].to_list()) for c in ("at", "low", "high", "inside")})
             found.insert(0, "row", np.repeat(batch["row"].to_numpy(), counts))
-            found["bytes"] = [
-                data[a : b + length]
-                for data, low, high in zip((t.encode("utf-8", "replace") for t in batch["text"]), batch["low"], batch["high"])
-                for a, b in zip(low.tolist(), high.tolist())
-            ]
-            yield found
+            texts, of = batch["text"].tolist(), np.repeat(np.arange(len(batch)), counts)
+            current, data = -1, b""
+            for k in range(0, len(found), _ROWS):
+                part, cut = found.iloc[k : k + _ROWS], []
+                for i, low, high in zip(of[k : k + _ROWS].tolist(), part["low"].tolist(), part["high"].tolist()):
+                    if i != current:
+                        current, data = i, texts[i].encode("utf-8", "replace")
+                    cut.append(data[low : high + length])
+                yield part.assign(bytes=cut)
 
     return run
 
@@ -211,22 +230,25 @@ def _merge(low: pd.Series, end: pd.Series) -> pd.Series:
 
 
 def _word_windows(words: int, length: int):
-    """Windows of so many whole words that are shorter than ``length`` bytes."""
+    """Windows of so many whole words that are shorter than ``length`` bytes, as 128-bit hashes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 data = text.encode("utf-8", "replace")
-                codes = np.frombuffer(data, dtype=np.uint8)
-                inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
-                edges = np.flatnonzero(inside[1:] != inside[:-1])
-                low, end = edges[::2], edges[1::2][words - 1 :]
-                low = low[: len(end)]
-                short = end - low < length
-                low, end = low[short], end[short]
-                if len(low):
-                    found = [data[a:b] for a, b in zip(low.tolist(), end.tolist())]
-                    yield pd.DataFrame({"row": row, "low": low.astype("int32"), "end": end.astype("int32"), "bytes": found})
+                for begin in range(0, len(data), BLOCK):
+                    # One byte before, to see where a word starts, and all bytes of a short window after.
+                    origin = max(begin - 1, 0)
+                    codes = np.frombuffer(data[origin : begin + BLOCK + length], dtype=np.uint8)
+                    inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
+                    edges = np.flatnonzero(inside[1:] != inside[:-1]) + origin
+                    low, end = edges[::2], edges[1::2][words - 1 :]
+                    low = low[: len(end)]
+                    own = (end - low < length) & (low >= begin) & (low < begin + BLOCK)
+                    low, end = low[own], end[own]
+                    if len(low):
+                        found = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(low.tolist(), end.tolist())]
+                        yield pd.DataFrame({"row": row, "low": low.astype("int32"), "end": end.astype("int32"), "window": found})
 
     return run
 
@@ -234,11 +256,11 @@ def _word_windows(words: int, length: int):
 def _repeated_words(texts: DataFrame, words: int, length: int) -> DataFrame:
     """Repeated windows of ``words`` words that are too short for the sort, as its runs."""
     windows = texts.where(F.octet_length("text") >= 2 * words - 1).mapInPandas(
-        _word_windows(words, length), "row long, low int, end int, bytes binary"
+        _word_windows(words, length), "row long, low int, end int, window binary"
     )
     windows = written(windows, "words")
-    several = windows.groupBy("bytes").agg(F.count("*").alias("n")).where("n > 1").select("bytes")
-    return windows.join(several, "bytes").select("row", "low", (F.col("end") - length).alias("high"))
+    several = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    return windows.join(several, "window").select("row", "low", (F.col("end") - length).alias("high"))
 
 
 def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int | None = None) -> DataFrame:
@@ -269,7 +291,9 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int
     more, rest = _sorted_groups(snippets.mapInPandas(_next_pass(length, RUN), _ITEM))
     # The runs still open are cut out of the snippets of their anchors.
     open_ = rest.select("row", "at", "low", "high").distinct()
-    narrow = open_.join(snippets.select("row", "at", "inside", "base", "bytes").dropDuplicates(["row", "at"]), ["row", "at"])
+    # Where a block ends, an anchor has two snippets.
+    cut_out = snippets.select("row", "at", "inside", "base", "bytes").dropDuplicates(["row", "at", "base"])
+    narrow = open_.join(cut_out, ["row", "at"]).where(F.col("low").between(F.col("base"), F.col("base") + F.octet_length("bytes") - length))
     last, _ = _sorted_groups(narrow.mapInPandas(_next_pass(length, 1), _ITEM))
     runs = spans.union(more).union(last)
     if words:
@@ -287,18 +311,22 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int
     )
 
 
+def _outside(data: bytes, spans) -> list[bytes]:
+    """The parts of some bytes before, between and after spans."""
+    edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
+    return [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+
+
 def without_spans(text: Column, spans: Column) -> Column:
-    """The UTF-8 bytes of a text that lie outside its spans, as binary."""
-    data = F.coalesce(text, F.lit("")).cast("binary")
+    """The UTF-8 bytes of a text that lie outside its spans, as binary; none for null."""
 
-    def append(kept: Column, i: Column) -> Column:
-        begin = F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
-        end = F.coalesce(F.get(spans, i)["start"], F.octet_length(data))
-        return F.concat(kept, F.substring(data, begin + 1, end - begin))
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(_outside(t.encode("utf-8", "replace"), r)) for t, r in zip(texts, ranges)])
 
-    return F.when(F.size(spans) == 0, data).otherwise(
-        F.aggregate(F.sequence(F.lit(0), F.size(spans)), F.lit(b""), append)
-    )
+    # Only texts with spans pass through Python.
+    body = F.coalesce(text, F.lit(""))
+    changed = F.pandas_udf(cut, "binary")(F.when(F.size(spans) > 0, body).otherwise(""), spans)
+    return F.when(F.size(spans) > 0, changed).otherwise(body.cast("binary"))
 
 
 def cut_repeats(docs: DataFrame, length: int, text: str = "text", words: int | None = None) -> DataFrame:
@@ -309,14 +337,8 @@ def cut_repeats(docs: DataFrame, length: int, text: str = "text", words: int | N
     """
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        out = []
-        for body, ranges in zip(texts, spans):
-            data, at, kept = body.encode("utf-8", "replace"), 0, []
-            for r in ranges:
-                kept.append(data[at : r["start"]].decode("utf-8", "ignore"))
-                at = r["end"]
-            out.append("".join(kept) + data[at:].decode("utf-8", "ignore"))
-        return pd.Series(out)
+        parts = (_outside(body.encode("utf-8", "replace"), ranges) for body, ranges in zip(texts, spans))
+        return pd.Series(["".join(part.decode("utf-8", "ignore") for part in kept) for kept in parts])
 
     # The other columns travel together, whatever their names are.
     whole = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("body"))

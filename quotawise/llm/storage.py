@@ -8,22 +8,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_root(spark: SparkSession) -> str:
-    """``spark.checkpoint.dir``; the warehouse, which is shared too, where it is unset."""
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return root.rstrip("/")
+from quotawise.session import checkpoint_root
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared root and return the stored table."""
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and return the stored table."""
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

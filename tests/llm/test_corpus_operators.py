@@ -176,6 +176,28 @@ def test_shared_passages_of_short_words_are_cut(spark):
     assert {i: r.text for i, r in got.items()} == {i: t.replace(passage, "") for i, t in rows}
 
 
+def test_long_texts_are_read_in_blocks(spark):
+    """Passages across a block's edge, of 600 bytes and of 51 short words, are found in a long text."""
+    edge, length = passages.BLOCK, 400
+    long = _filler(60, 60_000)
+    short = " ".join(f"{i:02d}" for i in range(51))
+    assert len(long.encode()) > 2 * edge + 1000
+    parts = [long.encode()[: edge - 70].decode("utf-8", "ignore"), f" {short} "]
+    body = "".join(parts) + long[len(parts[0]) :]
+    second = body.encode()[2 * edge - 300 : 2 * edge + 300].decode("utf-8", "ignore")
+    texts = [body, f"{_filler(61, 30)} {short} {_filler(62, 30)}", _filler(63, 40) + second + _filler(64, 40)]
+    data = [t.encode() for t in texts]
+    windows = Counter(hash(d[k : k + length]) for d in data for k in range(len(d) - length + 1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _by_id(passages.repeated_spans(rows, length))
+    for i, d in enumerate(data):
+        found = [k for k in range(len(d) - length + 1) if windows[hash(d[k : k + length])] > 1]
+        want = [(found[0], found[-1] + length)] if found else []
+        assert [(r.start, r.end) for r in got[i].spans] == want
+    cut = _by_id(passages.cut_repeats(rows, length, words=51))
+    assert [cut[i].text for i in range(3)] == [t.replace(short, "").replace(second, "") for t in texts]
+
+
 def test_shards_are_gapless_and_move_only_to_the_new_one(spark):
     rows = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     got = sharding.shard_records(rows, [1.0, 1.0, 2.0], grown_by=1.0).collect()
