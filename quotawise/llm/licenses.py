@@ -26,8 +26,29 @@ NOTICES = (
     ("cc-by", "cc by"),
     ("cc-by-nc", "cc by nc"),
     ("cc-by-sa", "cc by sa"),
+    ("cc-by-nd", "cc by nd"),
+    ("cc-by-nc-sa", "cc by nc sa"),
+    ("cc-by-nc-nd", "cc by nc nd"),
+    ("cc-by", "creative commons attribution"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives"),
+    ("cc0", "cc0 1 0"),
+    ("cc0", "cc0 license"),
+    ("mit", "license identifier mit"),
+    ("apache", "apache 2 0"),
+    ("gpl", "license identifier gpl"),
+    ("isc", "isc license"),
+    ("isc", "license identifier isc"),
     ("bsd", "bsd license"),
+    ("bsd", "2 clause bsd"),
+    ("bsd", "3 clause bsd"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
     ("mpl", "mozilla public license"),
+    ("mpl", "mpl 2 0"),
     (
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -42,6 +63,11 @@ NOTICES = (
         "this program is free software you can redistribute it and or modify it under the terms of the "
         "gnu general public license as published by the free software foundation",
     ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    ),
     (
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted "

@@ -60,8 +60,8 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents' ids as compact token files and read every document back."""
-    blocks, by_rank = token_files.write_tokens(_documents(spark, sf_dir), _vocabulary("word_bpe_49k.json"), end_id=2)
-    return token_files.read_tokens(blocks, by_rank).withColumnRenamed("doc", "doc_id")
+    folder = token_files.write_tokens(_documents(spark, sf_dir), _vocabulary("word_bpe_49k.json"), end_id=2)
+    return token_files.read_tokens(spark, folder).withColumnRenamed("doc", "doc_id")
 
 
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,25 +4,33 @@ Ids are replaced by their frequency rank in the corpus, so that common ids are s
 numbers.  A number takes one to four bytes; the lengths of four numbers share one
 control byte, and control and data bytes lie in separate columns.  A reader finds the
 place of every number with one table lookup per control byte.
+
+A folder of token files holds two tables: ``blocks``, and ``vocabulary`` with the id of
+every rank.  It can be read with nothing else at hand.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotawise.session import checkpoint_root
+
 from . import tokens
 from .storage import written
 
 # Ids of one stored block, unless a single document has more.
 BLOCK_IDS = 1 << 20
 
+_BLOCKS = "shard int, place long, docs array<long>, sizes array<long>, n_ids long, control binary, data binary"
+
 _CODES = np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3
 # Of every control byte: bytes of its four numbers, and where each begins.
 _TOTAL = (_CODES + 1).sum(axis=1)
@@ -52,13 +60,19 @@ def decode_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return found & _MASKS[_CODES[quads].ravel()[:count]]
 
 
-def write_tokens(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, np.ndarray]:
-    """Store all texts' ids in ascending key order; returns the stored blocks and the
-    table from rank to id.
+def write_tokens(
+    docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text", folder: str | None = None
+) -> str:
+    """Store all texts' ids in ascending key order; returns the folder of the token files.
 
     A block row has its shard and number in it, the documents' keys and id counts, and the
-    control and data bytes.  Shards are ranges of the key.
+    control and data bytes.  Shards are ranges of the key.  ``folder`` must be new; without
+    it, one is made below ``spark.checkpoint.dir``.
+
+    Null and empty texts are stored as the end id alone, repeated rows and keys one by one,
+    null keys first.  Other columns are left out, and an empty table gives files without rows.
     """
+    folder = folder or f"{checkpoint_root(docs.sparkSession)}/corpus/token-files-{uuid.uuid4().hex}"
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,14 +124,22 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, key: str = "doc_
                     }
                 )
 
-    blocks = coded.mapInPandas(
-        store, "shard int, place long, docs array<long>, sizes array<long>, n_ids long, control binary, data binary"
-    )
-    return written(blocks, "token-files"), by_rank
+    vocabulary = pd.DataFrame({"rank": np.arange(len(by_rank)), "id": by_rank.astype(np.int64)})
+    docs.sparkSession.createDataFrame(vocabulary, "rank long, id long").coalesce(1).write.parquet(f"{folder}/vocabulary")
+    coded.mapInPandas(store, _BLOCKS).write.parquet(f"{folder}/blocks")
+    return folder
+
 
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored document: key, ids of all documents before it, id count and checksum.
 
-def read_tokens(blocks: DataFrame, by_rank: np.ndarray) -> DataFrame:
-    """Per stored document: key, ids of all documents before it, id count and checksum."""
+    The folder is one that ``write_tokens`` made; every stored document has its row, those
+    with a null or repeated key too.
+    """
+    blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
+    # At most one row per id of the tokenizer.
+    vocabulary = spark.read.schema("rank long, id long").parquet(f"{folder}/vocabulary").toPandas()
+    by_rank = vocabulary.sort_values("rank")["id"].to_numpy().astype(np.uint32)
     inside = Window.partitionBy("shard").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
     # One row per shard, of which there are as many as write tasks.

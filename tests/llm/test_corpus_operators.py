@@ -26,6 +26,8 @@ def _filler(seed: int, n: int) -> str:
 
 
 SHARED = _filler(1, 90)
+# The long notice of each license.
+OPENINGS = {label: words for label, words in licenses.NOTICES if len(words.split()) > 10}
 TEXTS = [
     None,
     "",
@@ -94,7 +96,7 @@ def test_license_places_and_long_notices(docs, spark):
     odd = spark.createDataFrame([(1, " .a \x85"), (2, "mit license" + " " * 300_000 + "b")], "doc_id long, text string")
     assert {i: (r.n_words, r.labels) for i, r in _by_id(licenses.scan_licenses(odd)).items()} == {1: (2, ""), 2: (3, "mit")}
     # A notice with two words put in still counts.
-    notice = licenses.NOTICES[5][1].replace("any person", "any other kind person")
+    notice = OPENINGS["mit"].replace("any person", "any other kind person")
     one = spark.createDataFrame([(1, notice)], "doc_id long, text string")
     assert licenses.scan_licenses(one).first().labels == "mit"
 
@@ -104,9 +106,9 @@ def test_license_spans_are_verified(spark):
         "Licensed CC BY-NC 4.0": "cc-by-nc",
         "cc by-sa, CC-BY": "cc-by,cc-by-sa",
         "the license " * 8: "",
-        "the license " * 8 + licenses.NOTICES[6][1]: "apache",
-        licenses.NOTICES[7][1]: "gpl",
-        licenses.NOTICES[5][1].replace("granted", "granted, BSD license,"): "bsd,mit",
+        "the license " * 8 + OPENINGS["apache"]: "apache",
+        OPENINGS["gpl"]: "gpl",
+        OPENINGS["mit"].replace("granted", "granted, BSD license,"): "bsd,mit",
     }
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = _by_id(licenses.scan_licenses(df))
@@ -114,6 +116,33 @@ def test_license_spans_are_verified(spark):
     assert (got[4].n_base, got[4].base_labels) == (1, "gpl")
 
 
+def test_licenses_by_their_names(spark):
+    """Each name gives its own label, never a more permissive one that it contains."""
+    named = {
+        "CC BY-ND 4.0": "cc-by-nd",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "CC BY-NC-ND": "cc-by-nc-nd",
+        "CC BY 4.0": "cc-by",
+        "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+        "CC0 1.0 Universal": "cc0",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-3.0-only": "gpl",
+        "SPDX-License-Identifier: ISC": "isc",
+        "the ISC License": "isc",
+        "3-clause BSD": "bsd",
+        "BSD-2-Clause": "bsd",
+        "MPL-2.0": "mpl",
+        "a license by Apache, version 2 of 0": "",
+    }
+    rows = spark.createDataFrame([(i, f"Text under {t}, see there.") for i, t in enumerate(named)], "doc_id long, text string")
+    got = _by_id(licenses.scan_licenses(rows))
+    assert {t: got[i].labels for i, t in enumerate(named)} == named
+    assert all(r.n_base == 0 and r.base_labels == "" for r in got.values())
+
+
 def test_simhash_groups_match_all_pairs(docs):
     got = _by_id(simhash.simhash_groups(docs))
     prints = {}
@@ -229,8 +258,9 @@ def test_packing_keeps_every_token_in_place(docs, definition):
 
 def test_token_files_round_trip(docs, definition):
     tokenizer = Tokenizer.from_str(definition("word_bpe_49k.json"))
-    blocks, by_rank = token_files.write_tokens(docs, definition("word_bpe_49k.json"), 2)
-    got = sorted(tuple(r) for r in token_files.read_tokens(blocks, by_rank).collect())
+    folder = token_files.write_tokens(docs, definition("word_bpe_49k.json"), 2)
+    # Another session has nothing but the folder.
+    got = sorted(tuple(r) for r in token_files.read_tokens(docs.sparkSession.newSession(), folder).collect())
     start, want = 0, []
     for i, t in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4")
@@ -328,7 +358,7 @@ def test_top_k_with_fewer_rows_than_k(spark):
 def test_empty_tables(docs, definition):
     none = docs.where("false")
     word = definition("word_bpe_49k.json")
-    blocks, by_rank = token_files.write_tokens(none, word, 2)
+    folder = token_files.write_tokens(none, word, 2)
     for df in (
         quality.quality_ledger(none),
         licenses.scan_licenses(none),
@@ -336,7 +366,7 @@ def test_empty_tables(docs, definition):
         passages.cut_repeats(none, 400),
         sharding.shard_records(none, [1.0]),
         packing.pack_documents(none, word, 0),
-        token_files.read_tokens(blocks, by_rank),
+        token_files.read_tokens(docs.sparkSession, folder),
         bpe.round_trip(none, definition("byte_bpe_50k.json")),
         pages.extract_pages(none, "text"),
         topk.top_k(none.select("doc_id", F.array("doc_id").alias("v")), F.lit(True), 3, "doc_id", "v"),
