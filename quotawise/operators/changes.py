@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotawise.operators.metrics import SUM_TYPE, sales_lines
-from quotawise.operators.periods import assign_days, target_periods
+from quotawise.operators.periods import assign_lines, target_periods
 
 
 def revenue_change_drivers(agents: DataFrame, products: DataFrame, targets: DataFrame, sales: DataFrame) -> DataFrame:
@@ -16,51 +16,48 @@ def revenue_change_drivers(agents: DataFrame, products: DataFrame, targets: Data
     lines in one of the two periods counts as gained or lost; for the others, volume is the
     change at list price and discount is the rest.  Lines without a quantity or price don't count.
 
-    A period ends where the next one starts, so every product's sums are handed on to that
-    date instead of joining the periods with each other.  All sums keep the product in their
-    key until the last step, which spreads a busy agent.
+    A product's revenue in a period is compared with its row before, which counts if that
+    period ends where this one starts.  What was sold before and isn't compared is lost.  All
+    sums keep the product in their key until the last step, which spreads a busy agent.
     """
     periods = target_periods(targets)
-    daily = (
-        sales_lines(sales.where("quantity IS NOT NULL AND unit_price IS NOT NULL AND sale_ts IS NOT NULL"), products)
-        .groupBy("agent_id", "product_id", F.to_date("sale_ts").alias("sale_date"))
-        .agg(F.sum("net").alias("net"), F.sum("gross").alias("gross"))
-    )
+    known = sales.where("quantity IS NOT NULL AND unit_price IS NOT NULL")
+    product = ["agent_id", "share", "product_id"]
+    # The largest end is that of the period.  As a struct it makes Spark group by sorting, and
+    # the comparison below uses the same order; hashed groups would take several times the memory.
     per_product = (
-        assign_days(daily, periods, keep_end=True)
-        .groupBy("agent_id", "product_id", "from_date", "to_date")
-        .agg(F.sum("net").cast(SUM_TYPE).alias("net"), F.coalesce(F.sum("gross"), F.lit(0)).cast(SUM_TYPE).alias("gross"))
-    )
-    value = F.struct("net", "gross")
-    nothing = F.lit(None).cast("struct<net:decimal(35,4),gross:decimal(35,4)>")
-    both = F.inline(
-        F.array(
-            F.struct(F.col("from_date").alias("start"), value.alias("now"), nothing.alias("before")),
-            F.struct(F.col("to_date").alias("start"), nothing.alias("now"), value.alias("before")),
+        assign_lines(sales_lines(known, products), periods)
+        .groupBy(*product, "from_date")
+        .agg(
+            F.sum("net").cast(SUM_TYPE).alias("net"),
+            F.coalesce(F.sum("gross"), F.lit(0)).cast(SUM_TYPE).alias("gross"),
+            F.max(F.struct("to_date")).alias("end"),
         )
     )
-    changes = (
-        per_product.select("agent_id", "product_id", both)
-        .groupBy("agent_id", "product_id", F.col("start").alias("from_date"))
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
-    )
-    now, before = F.col("now"), F.col("before")
-    kept = now.isNotNull() & before.isNotNull()
-    volume = now["gross"] - before["gross"]
+    earlier = F.lag(F.struct("end.to_date", "net", "gross")).over(Window.partitionBy(*product).orderBy("from_date"))
+    compared = per_product.withColumn("before", earlier)
+    before = F.col("before")
+    kept = F.coalesce(before["to_date"] == F.col("from_date"), F.lit(False))
+    volume = F.col("gross") - before["gross"]
 
     def total(amount: Column, name: str) -> Column:
         return F.sum(amount).cast(SUM_TYPE).alias(name)
 
-    sums = changes.groupBy("agent_id", "from_date").agg(
-        total(now["net"], "sales"),
-        total(before["net"], "sales_before"),
-        total(F.when(before.isNull(), now["net"]), "gained"),
-        total(F.when(now.isNull(), -before["net"]), "lost"),
+    sums = compared.groupBy("agent_id", "from_date").agg(
+        total(F.col("net"), "sales"),
+        total(F.when(kept, before["net"]), "compared"),
+        total(F.when(~kept, F.col("net")), "gained"),
         total(F.when(kept, volume), "volume"),
-        total(F.when(kept, now["net"] - before["net"] - volume), "discount"),
+        total(F.when(kept, F.col("net") - before["net"] - volume), "discount"),
+    )
+    own = periods.select("agent_id", "from_date").join(agents.select("agent_id"), "agent_id", "left_semi")
+    in_order = Window.partitionBy("agent_id").orderBy("from_date")
+    rows = (
+        own.join(sums, ["agent_id", "from_date"], "left")
+        .withColumn("sales_before", F.lag("sales").over(in_order))
+        .withColumn("earlier", F.lag("from_date").over(in_order))
+        .where("earlier IS NOT NULL")
+        .withColumn("lost", F.coalesce("compared", F.lit(0)) - F.coalesce("sales_before", F.lit(0)))
     )
-    earlier = F.lag("from_date").over(Window.partitionBy("agent_id").orderBy("from_date"))
-    later = periods.withColumn("earlier", earlier).where("earlier IS NOT NULL").select("agent_id", "from_date")
-    rows = later.join(agents.select("agent_id"), "agent_id", "left_semi").join(sums, ["agent_id", "from_date"], "left")
     amounts = ("sales", "sales_before", "gained", "lost", "volume", "discount")
     return rows.select("agent_id", "from_date", *[F.coalesce(c, F.lit(0)).cast(SUM_TYPE).alias(c) for c in amounts])

@@ -6,10 +6,10 @@ next target, and the last one runs to ``OPEN_END``.  Periods are half-open,
 belongs to exactly one period.
 
 Because periods start and end on dates, the period of a sale depends only on
-the sale's date.  Aggregating jobs therefore sum sales per (agent, day)
-first -- a map-side combined aggregate that spreads a very busy agent over
-its days -- and range-join those daily rows, not the raw rows, to the
-periods.
+the sale's date.  Jobs that need a sum per day range-join their daily rows to
+the periods.  Jobs that need a sum per period find the period first
+(``assign_lines``): an agent has few sales on one day, so daily sums are nearly
+as many as the sales, and every task would hold all of its own in memory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from quotawise.functions.time import date_literal, midnight
 from quotawise.schema import OPEN_END
 
+# Parts that an agent's sales are joined to its periods in, so that a busy agent has several tasks.
+SHARES = 4
+
 
 def target_periods(targets: DataFrame, open_end: _dt.date = OPEN_END) -> DataFrame:
     """One row per agent and distinct start date: agent_id, from_date, to_date, target_amount.
@@ -81,6 +84,22 @@ def assign_days(
     return d.join(p, cond, "inner").select("d.*", *extra)
 
 
+def assign_lines(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Sales lines with the from_date and to_date of their period, and the ``share`` they were joined in.
+
+    All lines of an agent's product are in one share.  The periods are hashed and the lines
+    stream past them, unsorted, so a task's memory depends on its periods, not on its lines.
+    """
+    share = F.pmod(F.hash("product_id"), F.lit(SHARES))
+    dated = lines.where(F.col("sale_ts").isNotNull()).select(
+        "agent_id", share.alias("share"), "product_id", F.to_date("sale_ts").alias("sale_date"), "net", "gross"
+    )
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    held = periods.select("agent_id", shares, "from_date", "to_date").hint("shuffle_hash")
+    inside = (F.col("sale_date") >= F.col("from_date")) & (F.col("sale_date") < F.col("to_date"))
+    return dated.join(held, ["agent_id", "share"]).where(inside).drop("sale_date")
+
+
 def carry_periods(daily: DataFrame, periods: DataFrame, day_col: str = "sale_date") -> DataFrame:
     """The same rows as ``assign_days``, at a cost that doesn't grow with the periods per agent.
 

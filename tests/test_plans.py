@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotawise.operators.numbering import number_rows
-from quotawise.plans import dashboard, details, loads, people, quality
+from quotawise.plans import dashboard, details, loads, people, progress, quality
 from quotawise.sources.tables import load_tables
 
 PLAN_JOBS = [
@@ -151,3 +151,23 @@ def test_current_figures_cut_the_feed_in_the_scan(spark, sf_dir):
         m.kpi_dashboard(t.agents, t.products, t.sales_targets, t.agent_sales), dashboard.AS_OF
     )
     assert {tuple(r) for r in df.collect()} == {tuple(r) for r in uncut.collect()}
+
+
+def _above_the_feed(df) -> list[str]:
+    """The plan's operators between the scan of the sales and the result, lowest first."""
+    lines = [(re.search(r"\w", x).start(), x) for x in _plan(df).splitlines() if re.search(r"\w", x)]
+    at = next(i for i, (_, x) in enumerate(lines) if "agent_sales.parquet" in x)
+    found, depth = [], lines[at][0]
+    for indent, line in reversed(lines[:at]):
+        if indent < depth:
+            found.append(line)
+            depth = indent
+    return found
+
+
+@pytest.mark.parametrize("job", [progress.revenue_change_drivers])
+def test_sales_stream_to_their_periods(spark, sf_dir, job):
+    # Sorting or grouping the sales before would hold all of a task's rows in memory.
+    above = _above_the_feed(job(spark, sf_dir))
+    to_join = above[: next(i for i, x in enumerate(above) if "ShuffledHashJoin" in x)]
+    assert not [x for x in to_join if "Aggregate" in x or "Sort" in x]
