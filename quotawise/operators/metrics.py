@@ -5,8 +5,8 @@ target period the revenue (quantity x unit price), the previous period's
 revenue and the value-weighted discount against list price.  The plan here:
 
     sales --(product list price)--> lines
-          --sum per (agent, day)--> daily         partial + final aggregate
-          --range join to periods--> per period   small equi-join + residual
+          --range join to periods--> dated lines  hash join + residual
+          --sum per (agent, period)--> sums       partial + final aggregate
     agents x periods --left join--> sums --lag per agent--> dashboard
 
 Money stays exact decimal until the discount ratio, which is a double.
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quotawise.functions.text import fixed, fixed_or_empty
 from quotawise.functions.time import date_literal, midnight, ts_literal
-from quotawise.operators.periods import assign_days, target_periods
+from quotawise.operators.periods import assign_lines, target_periods
 
 SUM_TYPE = T.DecimalType(35, 4)
 LINE_TYPE = T.DecimalType(25, 4)
@@ -70,15 +70,19 @@ def daily_sums(lines: DataFrame) -> DataFrame:
     )
 
 
-def period_sums(daily: DataFrame, periods: DataFrame) -> DataFrame:
-    """Sums per agent and period from the daily sums."""
+def period_sums(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per agent and period: sales (net), gross and markdown (gross - net) sums of its lines.
+
+    Each sum skips lines where its terms are unknown.
+    """
+    wide = T.DecimalType(38, 4)
     return (
-        assign_days(daily, periods)
+        assign_lines(lines, periods)
         .groupBy("agent_id", "from_date")
         .agg(
             F.sum("net").cast(SUM_TYPE).alias("sales"),
-            F.sum("gross").alias("gross"),
-            F.sum("markdown").alias("markdown"),
+            F.sum("gross").cast(wide).alias("gross"),
+            F.sum(F.col("gross") - F.col("net")).cast(wide).alias("markdown"),
         )
     )
 
@@ -129,7 +133,7 @@ def kpi_dashboard(
 ) -> DataFrame:
     """One row per known agent and target period, with sales, previous sales and discount."""
     periods = target_periods(targets)
-    sums = period_sums(daily_sums(sales_lines(sales, products)), periods)
+    sums = period_sums(sales_lines(sales, products), periods)
     return assemble_dashboard(agents, periods, sums)
 
 

@@ -59,7 +59,7 @@ def add_new_sales(
     known = sales.where(F.col("recorded_at") < ts_literal(until))
 
     def summed(rows: DataFrame) -> DataFrame:
-        return m.period_sums(m.daily_sums(m.sales_lines(rows, products)), periods)
+        return m.period_sums(m.sales_lines(rows, products), periods)
 
     if last is None:
         parts = [summed(known)]

@@ -1,8 +1,8 @@
 """A dashboard kept current while the sales feed streams in.
 
-Each micro-batch prices its sales against the catalog, sums them per agent
-and day, and maps the days to the agents' target periods (the same plan as
-the batch dashboard).  These per-period partial sums are added to the sums
+Each micro-batch prices its sales against the catalog, finds the agents' target
+periods that they fall in, and sums them per period (the same plan as the batch
+dashboard).  These per-period partial sums are added to the sums
 of all earlier batches:
 
     sums after batch n = sum by (agent, period) of (sums after n - 1, partial sums of n)
@@ -31,7 +31,6 @@ from pyspark.sql.utils import AnalysisException
 from quotawise.operators.metrics import (
     add_sums,
     assemble_dashboard,
-    daily_sums,
     period_sums,
     sales_lines,
 )
@@ -77,7 +76,7 @@ def update_batch(
     layout: DashboardLayout,
 ) -> None:
     spark = batch.sparkSession
-    partial = period_sums(daily_sums(sales_lines(batch, products)), periods)
+    partial = period_sums(sales_lines(batch, products), periods)
     combined = partial
     if batch_id > 0:
         combined = _stored_sums(spark, layout, batch_id - 1).unionByName(partial)

@@ -37,7 +37,7 @@ def test_no_cartesian_nested_loop_or_python(spark, sf_dir, job):
 
 def test_dashboard_scan_prunes_columns_and_pre_aggregates(spark, sf_dir):
     df = dashboard.kpi_dashboard(spark, sf_dir)
-    # The sales feed is summed per agent and day with a partial aggregate before any shuffle.
+    # The sales feed is summed per agent and period with a partial aggregate.
     assert "partial_sum" in _plan(df)
     text = df._jdf.queryExecution().simpleString()
     scan = re.search(r"agent_sales\.parquet\].*?PushedFilters: \[([^\]]*)\], ReadSchema: (struct<[^ ]*)", text)
@@ -165,7 +165,7 @@ def _above_the_feed(df) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("job", [progress.revenue_change_drivers])
+@pytest.mark.parametrize("job", [dashboard.kpi_dashboard, progress.revenue_change_drivers])
 def test_sales_stream_to_their_periods(spark, sf_dir, job):
     # Sorting or grouping the sales before would hold all of a task's rows in memory.
     above = _above_the_feed(job(spark, sf_dir))
