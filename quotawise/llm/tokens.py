@@ -10,8 +10,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from operator import itemgetter
 from unicodedata import normalize
 
 import numpy as np
@@ -24,10 +26,31 @@ TEXTS_AT_ONCE = 256
 
 # Latin letters that stay letters in lower case; İ is not one of them.
 _latin = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+").fullmatch
+_MARKS = string.punctuation.replace("_", "")
+
+# Splits that keep a run of letters whole.
+_WHOLE_LETTERS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+def _without_rules(definition: dict) -> dict | None:
+    """The definition for lower-case Latin words between spaces, which its own rules leave as they are.
+
+    None if it has rules that may change or split such words.
+    """
+    rules, splits = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    changes = [(r["type"], r.get("pattern")) for r in rules.get("normalizers", [rules] if rules else [])]
+    harmless = [("NFC", None), ("Lowercase", None), ("Replace", {"Regex": r"\s+"})]
+    steps = splits.get("pretokenizers", [])
+    if any(c not in harmless for c in changes) or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    if steps[0]["pattern"].get("Regex") not in _WHOLE_LETTERS or steps[1]["add_prefix_space"] or steps[1]["use_regex"]:
+        return None
+    spaces = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, steps[1]]}
+    return definition | {"normalizer": None, "pre_tokenizer": spaces, "added_tokens": []}
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and never joins words across white space."""
 
@@ -39,18 +62,22 @@ class WordEncoder:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {"": b""}
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        whole = json.loads(definition)
+        suffix = whole["model"].get("end_of_word_suffix")
         self.word_ends = None
         if suffix:
             self.word_ends = np.zeros(size, dtype=bool)
             for token, number in self.tokenizer.get_vocab().items():
                 self.word_ends[number] = token.endswith(suffix)
+        bare = _without_rules(whole)
+        # For lower-case Latin words; much faster than the rules for any text.
+        self.latin = Tokenizer.from_str(json.dumps(bare)) if bare else self.tokenizer
 
-    def _letters(self, words: list[str]) -> None:
+    def _letters(self, words: list[str], tokenizer) -> None:
         """Learn words of letters alone, many in one call: each ends in a word-end token."""
         for at in range(0, len(words), JOINED_WORDS):
             part = words[at : at + JOINED_WORDS]
-            found = self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
+            found = tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids
             ids = np.array(found, dtype=self.dtype)
             stops = (np.flatnonzero(self.word_ends[ids]) + 1).tolist()
             if len(stops) != len(part):
@@ -66,20 +93,30 @@ class WordEncoder:
             self.words[word] = np.array(found.ids, dtype=self.dtype).tobytes()
 
     def _learn(self, words: Iterable[str]) -> None:
-        built, others = [], []
+        if self.word_ends is None:
+            return self._each(list(words))
+        built, latin, letters, others = [], set(), set(), []
         for word in words:
-            # A mark after letters is a word of its own, and case is ignored.
-            core, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-            # Some letters leave a loose accent when normalized, which would join the mark.
-            whole = core.isalpha() and (core.isascii() or _latin(core) or normalize("NFC", core).lower().isalpha())
-            if whole and self.word_ends is not None:
-                built.append((word, core.lower() if core.isascii() else core, mark))
+            # Marks after letters are a word of their own, and case is ignored.
+            core = word if word.isalpha() else word.rstrip(_MARKS)
+            if core.isascii() and core.isalpha() or _latin(core):
+                low = core.lower()
+                latin.add(low)
+                if low != word:
+                    built.append((word, low, word[len(core) :]))
+            # Some letters leave a loose accent when normalized, which would join the marks.
+            elif core.isalpha() and normalize("NFC", core).lower().isalpha():
+                letters.add(core)
+                if core != word:
+                    built.append((word, core, word[len(core) :]))
             else:
                 others.append(word)
-        self._each([*others, ".", ","])
-        self._letters(list({core for _, core, _ in built if core not in self.words}))
-        for word, core, mark in built:
-            self.words[word] = self.words[core] + self.words[mark]
+        known = self.words
+        self._each([*others, *{marks for _, _, marks in built}.difference(known)])
+        self._letters(list(latin.difference(known)), self.latin)
+        self._letters(list(letters.difference(known)), self.tokenizer)
+        for word, core, marks in built:
+            known[word] = known[core] + known[marks] if marks else known[core]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens at its ends; none for null or empty."""
@@ -91,7 +128,8 @@ class WordEncoder:
                 self._learn(new)
             known = self.words
             for words in part:
-                yield np.frombuffer(b"".join([known[w] for w in words]), dtype=self.dtype)
+                # The empty word has no ids; with it there are always several to get.
+                yield np.frombuffer(b"".join(itemgetter("", *words)(known)), dtype=self.dtype)
 
 
 def encoder(definition: str) -> WordEncoder:

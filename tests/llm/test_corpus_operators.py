@@ -1,6 +1,7 @@
 """Operators of the corpus subpackage against brute-force versions on small, odd rows."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -403,3 +404,20 @@ def test_ids_of_unicode_words_before_marks(definition):
     texts = [" ".join(words[i : i + 20]) for i in range(0, len(words), 20)]
     for found, body in zip(tokens.WordEncoder(text).encode(texts), texts):
         assert found.tolist() == tokenizer.encode(body, add_special_tokens=False).ids, body
+
+
+def test_new_words_share_their_letters(definition):
+    # Made-up words: Latin ones in any case, other letters, and letters with marks behind them.
+    text = "Blorfen blorfen,*** ÉLOUÇ!? élouç' blorfen's ΣΑΣ.. Ǆun) snake_case_ <|endoftext|>"
+    whole = definition("word_bpe_49k.json")
+    encoder = tokens.WordEncoder(whole)
+    (found,) = encoder.encode([text])
+    assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    # Looked up once by their letters, whatever the case and the marks.
+    assert {"blorfen", "élouç", ",***", "!?"} <= encoder.words.keys()
+    # Rules that may change letters are kept for all words.
+    rules = json.loads(whole)
+    rules["normalizer"]["normalizers"].append({"type": "Replace", "pattern": {"String": "f"}, "content": "v"})
+    changed = tokens.WordEncoder(json.dumps(rules))
+    (found,) = changed.encode([text])
+    assert found.tolist() == changed.tokenizer.encode(text, add_special_tokens=False).ids
