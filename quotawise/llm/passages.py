@@ -14,13 +14,17 @@ of long runs of bytes, and only groups that still hold several suffixes go on:
    each class of equal outer bytes is split into smaller runs of suffixes, which are
    sorted in the same way, down to single windows.
 
+Shorter passages of a given number of words go through the same passes: windows of words share
+an anchor word, and those that its surroundings leave open are compared one by one.
+
 Byte runs are compared by two 64-bit hashes (inner and outer).  Texts of any length are read in
 blocks, so a very long one needs little more memory than its own bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -42,6 +46,9 @@ _random = np.random.default_rng(20)
 _BYTES = _random.integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTORS = _random.integers(0, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
+# Snippets overlap, which zstd makes use of.
+_stored = partial(written, codec="zstd")
+
 _ITEM = "row long, at int, low int, high int, inside long, outside long"
 
 
@@ -73,18 +80,23 @@ def _run_hash(level: np.ndarray, size: int, start: np.ndarray, end: np.ndarray,
     return (out ^ (out >> np.uint64(32))).view(np.int64)
 
 
+def _least(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest hash among the ``span`` places from each place on."""
+    # Hash above, place below: the minimum is the smallest hash, the first one if tied.
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    size = 1
+    while size * 2 <= span:
+        least, size = np.minimum(least[:-size], least[size:]), size * 2
+    least = np.minimum(least[: len(hashes) - span + 1], least[span - size :])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, first and last suffix of each run of suffixes with one anchor, and hashes."""
     span = 3 * length // 4
     small, large = _power(length - span + 1), _power(length)
     levels = _hashes(data, sorted({_GRAM, small, large}))
-    grams = levels[_GRAM]
-    # Hash above, place below: the minimum is the smallest hash, the first one if tied.
-    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    size = 1
-    while size * 2 <= span:
-        least, size = np.minimum(least[:-size], least[size:]), size * 2
-    least = np.minimum(least[: len(data) - length + 1], least[span - size :][: len(data) - length + 1])
+    least = _least(levels[_GRAM], span)
     valid = np.zeros(len(data), dtype=bool)
     begin = 0
     for end in ends.tolist():
@@ -92,7 +104,7 @@ def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
             valid[begin : end - length + 1] = True
         begin = end
     starts = np.flatnonzero(valid)
-    anchor = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = least[starts]
     new = np.flatnonzero((anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)) + 1
     first = np.concatenate([[0], new])
     low, high, anchor = starts[first], starts[np.append(new, len(starts)) - 1], anchor[first]
@@ -181,17 +193,17 @@ def _next_pass(length: int, run_size: int):
 
 def _sorted_groups(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass of the sort: repeated runs, and representatives that need a finer pass."""
-    items = written(items, "suffixes")
-    several = written(items.groupBy("inside").agg(F.count("*").alias("n")).where("n > 1").select("inside"), "digits")
-    alive = written(items.join(several, "inside"), "suffixes")
-    classes = written(
+    items = _stored(items, "suffixes")
+    several = _stored(items.groupBy("inside").agg(F.count("*").alias("n")).where("n > 1").select("inside"), "digits")
+    alive = _stored(items.join(several, "inside"), "suffixes")
+    classes = _stored(
         alive.groupBy("inside", "outside").agg(
             F.count("*").alias("n"), F.min(F.struct("row", "at", "low", "high")).alias("first")
         ),
         "classes",
     )
     repeated = alive.join(classes.where("n > 1").select("inside", "outside"), ["inside", "outside"])
-    mixed = written(classes.groupBy("inside").agg(F.count("*").alias("m")).where("m > 1").select("inside"), "digits")
+    mixed = _stored(classes.groupBy("inside").agg(F.count("*").alias("m")).where("m > 1").select("inside"), "digits")
     open_ = classes.join(mixed, "inside").select("inside", "first.*")
     return repeated.select("row", "low", "high"), open_
 
@@ -221,6 +233,9 @@ def _merge(low: pd.Series, end: pd.Series) -> pd.Series:
     """Ascending ranges without overlaps or gaps of 0, from any ranges."""
     out = []
     for starts, ends in zip(low, end):
+        if not len(starts):
+            out.append([])
+            continue
         order = np.argsort(starts, kind="stable")
         starts, ends = starts[order], np.maximum.accumulate(ends[order])
         new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
@@ -229,10 +244,45 @@ def _merge(low: pd.Series, end: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _word_windows(words: int, length: int):
-    """Windows of so many whole words that are shorter than ``length`` bytes, as 128-bit hashes."""
+def _words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of some bytes start and end."""
+    inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _digests(parts: Iterable[bytes]) -> np.ndarray:
+    """Two 64-bit hashes of each part."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, parts)), dtype=np.int64).reshape(-1, 2)
+
+
+def _word_items(find, length: int):
+    """Rows for the sort from runs of windows of words; -1 as their place sets them apart."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
+        for row, low, end, inside, outside in find(batches):
+            found.append((row, np.full(len(low), -1), low, end - length, inside, outside))
+            size += len(low)
+            if size >= _ROWS:
+                yield _items(*map(np.concatenate, zip(*found)))
+                found, size = [], 0
+        if found:
+            yield _items(*map(np.concatenate, zip(*found)))
+
+    return run
+
+
+def _word_pass(words: int, length: int):
+    """Runs of neighbouring windows of so many whole words, if shorter than ``length`` bytes.
+
+    The anchor is the word with the smallest hash in the first two thirds of a window, so
+    equal windows have equal anchors and share the ``words // 3 + 1`` words from there on.
+    """
+    common = words // 3 + 1
+    span, gram = words - common + 1, min(_GRAM, _power(2 * common - 1))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 data = text.encode("utf-8", "replace")
@@ -240,27 +290,44 @@ def _word_windows(words: int, length: int):
                     # One byte before, to see where a word starts, and all bytes of a short window after.
                     origin = max(begin - 1, 0)
                     codes = np.frombuffer(data[origin : begin + BLOCK + length], dtype=np.uint8)
-                    inside = np.concatenate([[False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]])
-                    edges = np.flatnonzero(inside[1:] != inside[:-1]) + origin
-                    low, end = edges[::2], edges[1::2][words - 1 :]
-                    low = low[: len(end)]
-                    own = (end - low < length) & (low >= begin) & (low < begin + BLOCK)
-                    low, end = low[own], end[own]
-                    if len(low):
-                        found = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(low.tolist(), end.tolist())]
-                        yield pd.DataFrame({"row": row, "low": low.astype("int32"), "end": end.astype("int32"), "window": found})
+                    starts, ends = _words(codes)
+                    low, end = starts[: max(len(starts) - words + 1, 0)] + origin, ends[words - 1 :] + origin
+                    own = np.flatnonzero((end - low < length) & (low >= begin) & (low < begin + BLOCK))
+                    if not len(own):
+                        continue
+                    hashes = _hashes(codes, [gram])[gram]
+                    anchor = _least(hashes[starts[starts < len(hashes)]], span)[own]
+                    new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+                    first, last = np.append(0, new), np.append(new, len(own)) - 1
+                    low, end, anchor = low[own[first]], end[own[last]], anchor[first]
+                    inner = zip((starts[anchor] + origin).tolist(), (ends[anchor + common - 1] + origin).tolist())
+                    inside = _digests(data[a:b] for a, b in inner)[:, 0]
+                    outside = _digests(data[a:b] for a, b in zip(low.tolist(), end.tolist()))[:, 0]
+                    yield np.full(len(low), row), low, end, inside, outside
+
+    return _word_items(find, length)
 
-    return run
 
+def _word_windows(words: int, length: int):
+    """The single windows of every snippet of words."""
 
-def _repeated_words(texts: DataFrame, words: int, length: int) -> DataFrame:
-    """Repeated windows of ``words`` words that are too short for the sort, as its runs."""
-    windows = texts.where(F.octet_length("text") >= 2 * words - 1).mapInPandas(
-        _word_windows(words, length), "row long, low int, end int, window binary"
-    )
-    windows = written(windows, "words")
-    several = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return windows.join(several, "window").select("row", "low", (F.col("end") - length).alias("high"))
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = batch.iloc[at : at + 256]
+                data = b" ".join(rows["bytes"])
+                borders = np.cumsum(rows["bytes"].str.len().to_numpy() + 1)
+                starts, ends = _words(np.frombuffer(data, dtype=np.uint8))
+                low, end = starts[: len(starts) - words + 1], ends[words - 1 :]
+                of = np.searchsorted(borders, low, side="right")
+                own = (end < borders[of]) & (end - low < length)
+                low, end, of = low[own], end[own], of[own]
+                # Place in the text = place in the block + shift.
+                shift = (rows["low"].to_numpy() - np.append(0, borders[:-1]))[of]
+                found = _digests(data[a:b] for a, b in zip(low.tolist(), end.tolist()))
+                yield rows["row"].to_numpy()[of], low + shift, end + shift, found[:, 0], found[:, 1]
+
+    return _word_items(find, length)
 
 
 def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int | None = None) -> DataFrame:
@@ -269,24 +336,37 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int
     A window is any ``length`` bytes inside one text; it repeats if the same bytes start
     anywhere else, in the same text or another, overlaps included.  ``spans`` is in
     ascending order, without overlaps, and empty where nothing repeats: for null, empty and
-    short texts too.  Repeated rows repeat each other.  With ``words``, so many whole words
-    are a window too if they are shorter than ``length``.
+    short texts too.  Repeated rows repeat each other.  With ``words``, a second column
+    ``passages`` holds the ranges covered by these windows or by so many whole words that
+    occur again, however short they are.
     """
     if length < 64:
         raise ValueError("length must be at least 64 bytes")
+    names = ["spans", "passages"] if words else ["spans"]
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "spans"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in names]
     # Rows with equal columns have equal spans, so the hash of a row can stand for it.
     own = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind])
     texts = docs.select(own.alias("row"), body.alias("text"))
     spans, rest = _sorted_groups(texts.where(F.octet_length("text") >= length).mapInPandas(_first_pass(length), _ITEM))
+    if words:
+        long_enough = texts.where(F.octet_length("text") >= 2 * words - 1)
+        short, some = _sorted_groups(long_enough.mapInPandas(_word_pass(words, length), _ITEM))
+        rest = rest.unionByName(some)
     wanted = rest.groupBy("row").agg(F.collect_list(F.struct("at", "low", "high", "inside")).alias("runs"))
-    snippets = written(
+    snippets = _stored(
         texts.join(wanted, "row")
         .select("row", "text", "runs.at", "runs.low", "runs.high", "runs.inside")
         .mapInPandas(_snippets(length), "row long, at int, low int, high int, inside long, bytes binary"),
         "snippets",
     )
+    if words:
+        # Cheaper to find twice than to store.
+        single = snippets.where("at < 0").mapInPandas(_word_windows(words, length), _ITEM)
+        several = single.groupBy("inside", "outside").agg(F.count("*").alias("n")).where("n > 1").select("inside", "outside")
+        single = _stored(single.join(several, ["inside", "outside"]).select("row", "low", "high"), "words")
+        short = short.union(single)
+        snippets = snippets.where("at >= 0")
     snippets = snippets.withColumn("base", F.col("low"))
     more, rest = _sorted_groups(snippets.mapInPandas(_next_pass(length, RUN), _ITEM))
     # The runs still open are cut out of the snippets of their anchors.
@@ -295,19 +375,23 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", words: int
     cut_out = snippets.select("row", "at", "inside", "base", "bytes").dropDuplicates(["row", "at", "base"])
     narrow = open_.join(cut_out, ["row", "at"]).where(F.col("low").between(F.col("base"), F.col("base") + F.octet_length("bytes") - length))
     last, _ = _sorted_groups(narrow.mapInPandas(_next_pass(length, 1), _ITEM))
-    runs = spans.union(more).union(last)
+    runs = spans.union(more).union(last).withColumn("long", F.lit(True))
     if words:
-        runs = runs.union(_repeated_words(texts, words, length))
+        # Longer windows of words repeat only inside the spans.
+        runs = runs.union(short.withColumn("long", F.lit(False)))
+    end = F.col("high") + length
     merged = F.pandas_udf(_merge, "array<struct<start:int,end:int>>")
+    lists = {"spans": F.col("long"), "passages": F.lit(True)}
     found = (
         runs.groupBy("row")
-        .agg(F.collect_list("low").alias("low"), F.collect_list(F.col("high") + length).alias("end"))
-        .select(F.col("row").alias("_row"), merged("low", "end").alias("spans"))
+        .agg(*[F.collect_list(F.when(lists[n], c)).alias(f"{n}_{k}") for n in names for k, c in (("low", F.col("low")), ("end", end))])
+        .select(F.col("row").alias("_row"), *[merged(f"{n}_low", f"{n}_end").alias(n) for n in names])
     )
+    none = F.array().cast("array<struct<start:int,end:int>>")
     return (
         docs.select(*others, own.alias("_own"))
         .join(found, F.col("_own") == F.col("_row"), "left")
-        .select(*others, F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")).alias("spans"))
+        .select(*others, *[F.coalesce(name, none).alias(name) for name in names])
     )
 
 
@@ -343,6 +427,7 @@ def cut_repeats(docs: DataFrame, length: int, text: str = "text", words: int | N
     # The other columns travel together, whatever their names are.
     whole = docs.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("body"))
     found = repeated_spans(whole, length, "body", words)
-    changed = F.pandas_udf(cut, "string")(F.when(F.size("spans") > 0, F.col("body")).otherwise(""), "spans")
-    new = F.when(F.size("spans") > 0, changed).otherwise(F.col("body"))
+    spans = "passages" if words else "spans"
+    changed = F.pandas_udf(cut, "string")(F.when(F.size(spans) > 0, F.col("body")).otherwise(""), spans)
+    new = F.when(F.size(spans) > 0, changed).otherwise(F.col("body"))
     return found.select(*[new.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns])

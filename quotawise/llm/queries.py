@@ -70,8 +70,12 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur again."""
-    found = passages.repeated_spans(_documents(spark, sf_dir).select("doc_id", "text"), 400)
+    """What is left of every document without the passages that occur again.
+
+    The counts and the checksum are about strings of 400 bytes.  ``text`` also lacks shorter
+    passages of more than 50 words.
+    """
+    found = passages.repeated_spans(_documents(spark, sf_dir).select("doc_id", "text"), 400, words=51)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     kept = found.select(
         "doc_id",
@@ -79,6 +83,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         passages.without_spans(F.col("text"), F.col("spans")).alias("kept"),
+        passages.without_spans(F.col("text"), F.col("passages")).alias("rest"),
     )
     # A cut may split a character; its rest is replaced in the text, not in the checksum.
     return kept.select(
@@ -87,7 +92,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        F.make_valid_utf8(F.col("rest").cast("string")).alias("text"),
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from quotawise.session import checkpoint_root
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, codec: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and return the stored table."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)

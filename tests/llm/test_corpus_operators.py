@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotawise.llm import bpe, licenses, packing, pages, passages, quality, sharding, simhash, token_files, tokens, topk
+from quotawise.llm import bpe, licenses, packing, pages, passages, quality, queries, sharding, simhash, token_files, tokens, topk
 
 # Invented filler words.
 _WORDS = "sol mar tier lum ven ora pit dul sen kar élan über ñandu 7 42 Q".split()
@@ -206,6 +206,49 @@ def test_shared_passages_of_short_words_are_cut(spark):
     assert {i: r.text for i, r in got.items()} == {i: t.replace(passage, "") for i, t in rows}
 
 
+def test_repeated_words_match_all_windows(spark):
+    """Repeated passages of 20 to 80 words, some inside, across or beside longer ones."""
+    pick, length, words = random.Random(70), 400, 51
+    source = _filler(71, 400).split()
+    texts = []
+    for i in range(24):
+        parts = []
+        for k in range(4):
+            at = pick.randrange(300)
+            parts += [_filler(1000 + 10 * i + k, pick.randrange(1, 30)), " ".join(source[at : at + pick.randrange(20, 81)])]
+        texts.append(" ".join(parts))
+    data = [t.encode() for t in texts]
+    bounds = [[m.span() for m in re.finditer(rb"[^ \t-\r]+", d)] for d in data]
+    windows = [[(b[k][0], b[k + words - 1][1]) for k in range(len(b) - words + 1)] for b in bounds]
+    windows = [w + [(k, k + length) for k in range(len(d) - length + 1)] for w, d in zip(windows, data)]
+    count = Counter(d[a:b] for d, w in zip(data, windows) for a, b in w)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _by_id(passages.repeated_spans(rows, length, words=words))
+    plain = _by_id(passages.repeated_spans(rows, length))
+    for i, d in enumerate(data):
+        gone = bytearray(len(d))
+        for a, b in windows[i]:
+            if count[d[a:b]] > 1:
+                gone[a:b] = b"\1" * (b - a)
+        assert [(r.start, r.end) for r in got[i].passages] == [m.span() for m in re.finditer(b"\1+", gone)]
+        assert got[i].spans == plain[i].spans
+    assert any(r.passages != r.spans for r in got.values()) and any(r.spans for r in got.values())
+
+
+def test_text_left_lacks_passages_of_over_fifty_words(spark, tmp_path):
+    """A shared passage of 55 words goes from the text, though it is shorter than 400 bytes."""
+    passage = " ".join(f"w{i:03d}" for i in range(55))
+    texts = [f"{_filler(81 + i, 40)} {passage} {_filler(91 + i, 40)}" for i in range(2)] + [_filler(99, 90), None]
+    assert len(passage.encode()) < 400
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = _by_id(queries.repeated_passages(spark, str(tmp_path)))
+    assert [got[i].text for i in range(4)] == [t.replace(passage, "") if t else "" for t in texts]
+    for i, text in enumerate(texts):
+        whole = (text or "").encode()
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans) == (len(whole), 0, 0)
+        assert got[i].kept_sha256 == hashlib.sha256(whole).hexdigest()
+
+
 def test_long_texts_are_read_in_blocks(spark):
     """Passages across a block's edge, of 600 bytes and of 51 short words, are found in a long text."""
     edge, length = passages.BLOCK, 400
